@@ -39,10 +39,17 @@ def clean_readings(spark: SparkSession, tables_dir: str, output_dir: str | None
     return store(clean_frame(spark, tables_dir), "clean_readings", output_dir)
 
 
-def rollup_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Daily and monthly tables from one shared, persisted clean-readings pass."""
+def rollup_tables(
+    spark: SparkSession, tables_dir: str, ids: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Daily and monthly tables from one shared, persisted clean-readings pass.
+
+    Without ``ids`` the positional id is skipped, for consumers that never read it.
+    """
     clean = clean_frame(spark, tables_dir).persist()
-    return rollups.daily_table(clean), rollups.monthly_table(clean)
+    if ids:
+        return rollups.daily_table(clean), rollups.monthly_table(clean)
+    return rollups.daily_rollup(clean), rollups.monthly_rollup(clean)
 
 
 def daily_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ["clean_readings", "daily_weather", "monthly_weather"]
+_SHARED = [
+    "clean_readings",
+    "daily_weather",
+    "monthly_weather",
+    "wind_speed_outliers",
+    "seasonal_outliers_daily",
+    "seasonal_outliers_monthly",
+]
 
 
 def _raw(name: str) -> str:
@@ -20,7 +27,7 @@ def _raw(name: str) -> str:
 def sql_text(name: str) -> str:
     """The complete query ``name`` with shared definitions expanded."""
     text = _raw(name)
-    for _ in range(3):
+    for _ in range(4):
         for shared in _SHARED:
             token = "{{" + shared + "}}"
             if token in text:
