@@ -17,6 +17,9 @@ _SHARED = [
     "wind_speed_outliers",
     "seasonal_outliers_daily",
     "seasonal_outliers_monthly",
+    "timed_readings",
+    "observation_time_parse",
+    "calendar_monthly_weather",
 ]
 
 

@@ -1,20 +1,3 @@
-WITH p AS (
-    SELECT station_id, formatted_date,
-        regexp_matches(trim(formatted_date), '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(?: ([+-])(\d{2}):?(\d{2}))?$') AS ok,
-        regexp_extract(trim(formatted_date), '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(?: ([+-])(\d{2}):?(\d{2}))?$', ['t', 'f', 's', 'h', 'm']) AS g
-    FROM weather_hourly
-), o AS (
-    SELECT *,
-        CASE WHEN ok THEN CAST(CASE g.s WHEN '' THEN 0
-                                WHEN '-' THEN -(CAST(g.h AS BIGINT) * 60 + CAST(g.m AS BIGINT))
-                                ELSE CAST(g.h AS BIGINT) * 60 + CAST(g.m AS BIGINT) END AS INTEGER) END AS offset_minutes
-    FROM p
-), t AS (
-    SELECT *,
-        CASE WHEN ok THEN strptime(g.t, '%Y-%m-%d %H:%M:%S')
-            + to_microseconds(CAST(rpad(g.f, 6, '0') AS BIGINT)) - to_minutes(offset_minutes) END AS observed_at
-    FROM o
-)
 SELECT station_id, formatted_date, observed_at, CAST(observed_at AS DATE) AS utc_date,
     CAST(month(observed_at) AS INTEGER) AS month, offset_minutes
-FROM t
+FROM {{timed_readings}} t
