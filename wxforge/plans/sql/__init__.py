@@ -20,6 +20,7 @@ _SHARED = [
     "timed_readings",
     "observation_time_parse",
     "calendar_monthly_weather",
+    "validation_report",
 ]
 
 
@@ -30,7 +31,7 @@ def _raw(name: str) -> str:
 def sql_text(name: str) -> str:
     """The complete query ``name`` with shared definitions expanded."""
     text = _raw(name)
-    for _ in range(4):
+    for _ in range(6):
         for shared in _SHARED:
             token = "{{" + shared + "}}"
             if token in text:
