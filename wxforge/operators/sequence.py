@@ -20,13 +20,14 @@ _LOCAL_BITS = 33
 
 
 def with_previous(
-    df: DataFrame, series: Sequence[str], order: str, carry: Sequence[str], prefix: str = "previous_"
+    df: DataFrame, series: Sequence[str], order, carry: Sequence[str], prefix: str = "previous_"
 ) -> DataFrame:
     """Add ``previous_<c>`` for each ``carry`` column: the value on the preceding row of
-    the same series in ``order`` (null on a series' first row). Ties in ``order`` are
-    broken arbitrarily, so callers pass distinct (series, order) rows."""
+    the same series in ``order`` (a column name or a list of them; null on a series'
+    first row). Ties in ``order`` are broken arbitrarily, so callers pass distinct
+    (series, order) rows."""
     series, carry = list(series), list(carry)
-    keys = series + [order]
+    keys = series + ([order] if isinstance(order, str) else list(order))
     tagged = cut_lineage(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
