@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wxforge import config
 from wxforge.functions import (
     compass_sector,
+    utc_date,
     local_date_text,
     nan_to_null,
     observed_at,
@@ -474,3 +475,46 @@ def run_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("finished_at").isNull()).alias("unfinished"),
     )
 
+
+
+def arrival_daily_means(raw: DataFrame, lateness_hours: float | None) -> DataFrame:
+    """Daily mean temperature as the streaming daily table computes it: readings with a
+    time, optionally only those arriving within ``lateness_hours`` after the end of their
+    UTC day, repeats except for arrival time counted once, NaN skipped, no filling."""
+    ts = observed_at("formatted_date")
+    values = [c for c in config.READING_COLUMNS if c != "formatted_date"]
+    rows = raw.where(ts.isNotNull()).select(
+        "station_id",
+        ts.alias("observed_at"),
+        utc_date(ts).alias("formatted_date"),
+        *[nan_to_null(c).alias(c) if c in config.MEASURE_COLUMNS else F.col(c) for c in values],
+        "ingested_at",
+    )
+    if lateness_hours is not None:
+        deadline = F.timestamp_seconds((F.unix_date("formatted_date") + 1) * 86400 + int(lateness_hours * 3600))
+        rows = rows.where(F.col("ingested_at") <= deadline)
+    once = rows.drop("ingested_at").distinct()
+    return once.groupBy("station_id", "formatted_date").agg(F.avg("temperature_c").alias("avg_temperature_c"))
+
+
+def late_row_impact(spark: SparkSession, tables_dir: str, lateness_hours: float = 48.0) -> DataFrame:
+    """Per station-day with rows arriving after the lateness limit: how many, and the
+    day's mean temperature with and without the limit, to choose the streaming limit."""
+    raw = readings(spark, tables_dir).persist()
+    ts = observed_at("formatted_date")
+    day = utc_date(ts)
+    deadline = F.timestamp_seconds((F.unix_date(day) + 1) * 86400 + int(lateness_hours * 3600))
+    late = (
+        raw.where(ts.isNotNull() & (F.col("ingested_at") > deadline))
+        .groupBy("station_id", day.alias("formatted_date"))
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    every = arrival_daily_means(raw, None).withColumnRenamed("avg_temperature_c", "avg_temperature_c_all")
+    on_time = arrival_daily_means(raw, lateness_hours).withColumnRenamed(
+        "avg_temperature_c", "avg_temperature_c_on_time"
+    )
+    return (
+        late.join(every, ["station_id", "formatted_date"], "left")
+        .join(on_time, ["station_id", "formatted_date"], "left")
+        .select("station_id", "formatted_date", "late_rows", "avg_temperature_c_all", "avg_temperature_c_on_time")
+    )
