@@ -40,21 +40,82 @@ def unique_mode(
     )
 
 
-def daily_rollup(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
-    """Per series and UTC date: six means and the wind-strength label (no id)."""
+def day_partials(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Clean readings summed to (series, UTC date, exact precipitation text): readings,
+    and the sum and count of each daily measure.
+
+    Every rollup is derived from this one aggregate, so the readings are shuffled once
+    (as map-side partial sums), and a busy station's rows spread over its days."""
+    sums = []
+    for src in config.DAILY_MEANS:
+        sums.append(F.sum(src).alias(f"_s_{src}"))
+        sums.append(F.count(src).alias(f"_n_{src}"))
+    return clean.groupBy(*series, F.col("utc_date").alias("formatted_date"), "precip_type").agg(
+        F.count(F.lit(1)).alias("_rows"), *sums
+    )
+
+
+def _means_from(columns: dict[str, str]) -> list[Column]:
+    out = []
+    for src, dst in columns.items():
+        n = F.sum(f"_n_{src}")
+        out.append(F.when(n > 0, F.sum(f"_s_{src}") / n).alias(dst))
+    return out
+
+
+def daily_from_partials(partials: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
     return (
-        clean.groupBy(*series, F.col("utc_date").alias("formatted_date"))
-        .agg(*means(config.DAILY_MEANS))
+        partials.groupBy(*series, "formatted_date")
+        .agg(*_means_from(config.DAILY_MEANS))
         .withColumn("wind_strength", wind_strength("avg_wind_speed_kmh"))
     )
 
 
+def monthly_from_partials(
+    partials: DataFrame, series: Sequence[str] = ("station_id",), calendar: bool = False
+) -> DataFrame:
+    """Month-of-year (or, with ``calendar``, year and month) means and unique mode."""
+    keys = list(series) + (["year"] if calendar else []) + ["month"]
+    dated = partials.withColumn("month", F.month("formatted_date"))
+    if calendar:
+        dated = dated.withColumn("year", F.year("formatted_date"))
+    per_text = dated.groupBy(*keys, "precip_type").agg(
+        F.sum("_rows").alias("_votes"),
+        *[F.sum(f"_{k}_{src}").alias(f"_{k}_{src}") for src in config.MONTHLY_MEANS for k in ("s", "n")],
+    )
+    avgs = per_text.groupBy(*keys).agg(*_means_from(config.MONTHLY_MEANS))
+    votes = per_text.where(F.col("precip_type").isNotNull())
+    top = votes.withColumn("_top", F.max("_votes").over(Window.partitionBy(*keys))).where(
+        F.col("_votes") == F.col("_top")
+    )
+    mode = top.groupBy(*keys).agg(
+        F.when(F.count(F.lit(1)) == 1, F.max("precip_type")).alias("mode_precip_type")
+    )
+    return avgs.join(mode, keys, "left")
+
+
+def daily_rollup(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Per series and UTC date: six means and the wind-strength label (no id)."""
+    return daily_from_partials(day_partials(clean, series), series)
+
+
 def monthly_rollup(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
     """Per series and month of year (all years pooled): five means and the unique mode."""
+    return monthly_from_partials(day_partials(clean, series), series)
+
+
+def with_daily_id(rollup: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
+    keys = list(series) + ["formatted_date"]
+    return with_ordered_id(rollup, keys).select(
+        "id", *keys, *config.DAILY_MEANS.values(), "wind_strength"
+    )
+
+
+def with_monthly_id(rollup: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
     keys = list(series) + ["month"]
-    avgs = clean.groupBy(*keys).agg(*means(config.MONTHLY_MEANS))
-    mode = unique_mode(clean, keys, "precip_type", "mode_precip_type")
-    return avgs.join(mode, keys, "left")
+    return with_ordered_id(rollup, keys).select(
+        "id", *keys, *config.MONTHLY_MEANS.values(), "mode_precip_type"
+    )
 
 
 def daily_table(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:

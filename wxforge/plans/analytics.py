@@ -48,12 +48,9 @@ def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _calendar_monthly(clean: DataFrame) -> DataFrame:
-    dated = clean.withColumn("year", F.year("utc_date"))
-    keys = ["station_id", "year", "month"]
-    avgs = dated.groupBy(*keys).agg(*rollups.means(config.MONTHLY_MEANS))
-    mode = rollups.unique_mode(dated, keys, "precip_type", "mode_precip_type")
-    return avgs.join(mode, keys, "left").select(
-        *keys, *config.MONTHLY_MEANS.values(), "mode_precip_type"
+    months = rollups.monthly_from_partials(rollups.day_partials(clean), calendar=True)
+    return months.select(
+        "station_id", "year", "month", *config.MONTHLY_MEANS.values(), "mode_precip_type"
     )
 
 

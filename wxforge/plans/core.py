@@ -46,10 +46,12 @@ def rollup_tables(
 
     Without ``ids`` the positional id is skipped, for consumers that never read it.
     """
-    clean = clean_frame(spark, tables_dir).persist()
+    partials = rollups.day_partials(clean_frame(spark, tables_dir)).persist()
+    daily = rollups.daily_from_partials(partials)
+    monthly = rollups.monthly_from_partials(partials)
     if ids:
-        return rollups.daily_table(clean), rollups.monthly_table(clean)
-    return rollups.daily_rollup(clean), rollups.monthly_rollup(clean)
+        return rollups.with_daily_id(daily), rollups.with_monthly_id(monthly)
+    return daily, monthly
 
 
 def daily_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -114,9 +114,9 @@ def landing_to_published(
     typed, _ = ingest(spark, tables_dir)
     series = ["station_code"]
     raw = typed.drop("observed_at", "source_path", "line_number")
-    clean = cleaning.clean_readings(raw, series).persist()
-    daily = rollups.daily_table(clean, series)
-    monthly = rollups.monthly_table(clean, series)
+    partials = rollups.day_partials(cleaning.clean_readings(raw, series), series).persist()
+    daily = rollups.with_daily_id(rollups.daily_from_partials(partials, series), series)
+    monthly = rollups.with_monthly_id(rollups.monthly_from_partials(partials, series), series)
     export(daily, monthly, export_dir or new_work_dir(spark, "export"))
     return publish_if_valid(spark, store, daily, monthly)
 
