@@ -46,16 +46,15 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables_dir():
-    return data_dir("sf0.001")
+def odd_tables() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    inside = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd")
 
 
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    ) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables_dir(request):
+    return odd_tables() if request.param == "odd" else data_dir(request.param)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -131,3 +130,16 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel_tol=1e-9,
                     assert math.isclose(va, ve, rel_tol=rel_tol, abs_tol=tol), (name, ra, re_)
             else:
                 assert va == ve, (name, ra, re_)
+
+
+def assert_one_of_tied(actual: pd.DataFrame, expected: pd.DataFrame, candidates: pd.DataFrame,
+                       key: list[str], tie: str):
+    """For jobs that may return any one of several rows tied on ``tie``: the same keys
+    and tie values as ``expected``, and every returned row is one of ``candidates``."""
+    cols = key + [tie]
+    assert_same_rows(actual[cols], expected[cols])
+    def norm(df):
+        return {tuple(_norm(v) for v in r) for r in df[list(actual.columns)].itertuples(index=False)}
+    pool = norm(candidates)
+    missing = [r for r in norm(actual) if r not in pool]
+    assert not missing, missing[:3]

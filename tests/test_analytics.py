@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
+from tests.conftest import assert_one_of_tied, assert_same_rows, duck, duck_rows, spark_rows
 from wxforge.plans import analytics
 from wxforge.plans.sql import sql_text
 
@@ -27,7 +27,6 @@ JOBS = [
     "null_profile_by_station",
     "suspect_values_by_station",
     "conflicting_readings",
-    "latest_readings",
     "orphan_station_readings",
     "station_activity",
     "offset_mismatch_readings",
@@ -43,3 +42,11 @@ def test_job_matches_reference_sql(spark, tables_dir, name):
     actual = spark_rows(getattr(analytics, name)(spark, tables_dir))
     expected = duck_rows(duck(tables_dir), sql_text(name))
     assert_same_rows(actual, expected)
+
+
+def test_latest_readings_take_a_latest_version(spark, tables_dir):
+    con = duck(tables_dir)
+    actual = spark_rows(analytics.latest_readings(spark, tables_dir))
+    expected = duck_rows(con, sql_text("latest_readings"))
+    candidates = duck_rows(con, "SELECT * EXCLUDE (formatted_date, offset_minutes) FROM (" + sql_text("timed_readings") + ")")
+    assert_one_of_tied(actual, expected, candidates, ["station_id", "observed_at"], "ingested_at")

@@ -62,10 +62,10 @@ def approx_daily_summary_top(spark: SparkSession, tables_dir: str, k: int = 10)
     hashed = raw.select(F.xxhash64("daily_summary").alias("h"), "daily_summary")
     counts = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col("h")).limit(k)
-    texts = hashed.join(F.broadcast(top.select("h")), "h").groupBy("h").agg(
+    texts = hashed.join(F.broadcast(top), "h").groupBy("h", "rows").agg(
         F.min("daily_summary").alias("daily_summary")
     )
-    return top.join(texts, "h").select("daily_summary", "rows")
+    return texts.select("daily_summary", "rows")
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, key_cols: list[str]) -> DataFrame:
