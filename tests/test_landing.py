@@ -166,3 +166,18 @@ def test_odd_landed_files(spark, tmp_path):
     assert inv["landing/C/observations.csv"].columns_reordered
     assert inv["landing/D/observations.csv"].missing_columns == ["Humidity"]
     assert inv["landing/B/observations.csv.zip"].data_lines == 6
+
+
+def test_folder_source_reads_like_the_table(spark, tables_dir, tmp_path):
+    from wxforge.sources import files as folder_source
+
+    rows = spark.read.parquet(f"{tables_dir}/landed_files.parquet").select("path", "content").collect()
+    root = tmp_path / "drop"
+    for r in rows:
+        target = root / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r.content))
+    readings, quarantine = folder_source.read_observation_files(spark, str(root / "landing"))
+    table_readings, table_quarantine = landing.ingest(spark, tables_dir)
+    assert_same_rows(spark_rows(readings), spark_rows(table_readings.select(*readings.columns)))
+    assert_same_rows(spark_rows(quarantine), spark_rows(table_quarantine.select(*quarantine.columns)))

@@ -98,3 +98,24 @@ def test_export_reads_back_to_the_tables(spark, tables_dir, tmp_path):
         written = [r.value for r in spark.read.text(f"{out}/{name}").collect()]
         returned = [r.line for r in lines.where(F.col("table_name") == name).orderBy("line_number").collect()]
         assert written == returned
+
+
+def test_resume_recomputes_touched_days_and_logs_after_publish(spark, tables_dir, tmp_path):
+    store_root = str(tmp_path / "store")
+    # A restart that crashes before logging its run sees the same restart point.
+    dry = spark_rows(publishing.resume_after_stop(spark, tables_dir, store_root, apply=False))
+    again = spark_rows(publishing.resume_after_stop(spark, tables_dir, store_root, apply=False))
+    assert_same_rows(again, dry)
+    first = spark_rows(publishing.resume_after_stop(spark, tables_dir, store_root))
+    assert_same_rows(first, dry)
+    store = PublishedStore(spark, store_root)
+    if len(first):
+        daily = store.read("daily_published")
+        fresh = publishing.rollup_tables(spark, tables_dir, ids=False)[0]
+        keys = spark.createDataFrame(first[["station_id"]].assign(d=first["formatted_date"]).values.tolist(),
+                                     "station_id long, d string").selectExpr("station_id", "cast(d as date) as formatted_date")
+        got = spark_rows(daily.join(keys, ["station_id", "formatted_date"], "left_semi").drop("id"))
+        want = spark_rows(fresh.join(keys, ["station_id", "formatted_date"], "left_semi"))
+        assert_same_rows(got, want[list(got.columns)])
+        # After the run is logged, nothing is pending any more.
+        assert publishing.resume_after_stop(spark, tables_dir, store_root, apply=False).count() == 0

@@ -254,26 +254,67 @@ def incremental_daily_refresh(
     )
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where to restart after a stopped or failed run: the last successful high-water
-    mark and the station-days of readings that arrived after it."""
+RUN_LOG = "_runs"
+
+
+def _last_successful_mark(spark: SparkSession, tables_dir: str, store: PublishedStore):
+    """Latest high-water mark (epoch microseconds) of a successful run, from the load
+    log and from runs this store has recorded itself; None when there is none."""
     runs = read_table(spark, tables_dir, "etl_runs")
-    mark = (
-        runs.where(F.lower(F.trim("status")) == "success")
-        .agg(F.max(F.unix_micros("high_water_mark")).alias("m"))
-        .collect()[0]["m"]
+    marks = runs.where(F.lower(F.trim("status")) == "success").select(
+        F.unix_micros("high_water_mark").alias("m")
     )
+    try:
+        own = spark.read.json(f"{store.root}/{RUN_LOG}").select(F.col("high_water_mark_us").alias("m"))
+        marks = marks.unionByName(own)
+    except Exception:
+        pass
+    return marks.agg(F.max("m")).collect()[0][0]
+
+
+def resume_after_stop(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, apply: bool = True
+) -> DataFrame:
+    """Restart loading after a stopped or failed run.
+
+    The restart point is the latest high-water mark of a successful run; runs left
+    running or failed never move it. Readings that arrived after it touch some
+    station-days: with ``apply`` those days (and their station-months) are recomputed
+    into the published tables, and only after that publish commits is a run recorded
+    with the new high-water mark, so a crash before the record leaves the same restart
+    point. Returns the touched station-days with their pending row counts."""
+    store = open_store(spark, tables_dir, store_root)
+    mark = _last_successful_mark(spark, tables_dir, store)
     raw = readings(spark, tables_dir)
-    if mark is not None:
-        mark_col = F.timestamp_micros(F.lit(mark))
-        pending = raw.where(F.col("ingested_at") > mark_col)
-    else:
-        mark_col = F.lit(None).cast("timestamp")
-        pending = raw
+    mark_col = F.timestamp_micros(F.lit(mark)) if mark is not None else F.lit(None).cast("timestamp")
+    pending = raw.where(F.col("ingested_at") > mark_col) if mark is not None else raw
     ts = observed_at("formatted_date")
-    return (
+    touched = (
         pending.where(ts.isNotNull())
         .groupBy("station_id", utc_date(ts).alias("formatted_date"))
         .agg(F.count(F.lit(1)).alias("new_rows"))
         .withColumn("resume_from", mark_col)
-    )
+    ).persist()
+    if apply and touched.limit(1).count() > 0:
+        _refresh_touched(spark, store, raw, touched)
+        new_mark = pending.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]
+        record = spark.createDataFrame(
+            [(store.version(), new_mark)], "published_version long, high_water_mark_us long"
+        )
+        record.coalesce(1).write.mode("append").json(f"{store.root}/{RUN_LOG}")
+    return touched
+
+
+def _refresh_touched(spark: SparkSession, store: PublishedStore, raw: DataFrame, touched: DataFrame) -> None:
+    """Recompute the touched station-days and station-months from all current readings
+    of the touched stations, and upsert them into both published tables together."""
+    stations = touched.select("station_id").distinct()
+    station_rows = join_small(raw, stations, "station_id", "left_semi")
+    partials = rollups.day_partials(cleaning.clean_readings(station_rows)).persist()
+    days = touched.select(*DAILY_KEY)
+    months = days.select("station_id", F.month("formatted_date").alias("month")).distinct()
+    new_daily = rollups.daily_from_partials(partials).join(days, DAILY_KEY, "left_semi")
+    new_monthly = rollups.monthly_from_partials(partials).join(months, MONTHLY_KEY, "left_semi")
+    daily = with_ordered_id(upsert(store.read(DAILY).drop("id"), new_daily, DAILY_KEY), DAILY_KEY)
+    monthly = with_ordered_id(upsert(store.read(MONTHLY).drop("id"), new_monthly, MONTHLY_KEY), MONTHLY_KEY)
+    store.publish({DAILY: daily, MONTHLY: monthly})

@@ -19,6 +19,15 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validation_report(daily, monthly)
 
 
+def validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation step of the job: the report when every gate passes; otherwise the
+    run fails with ``ValidationError`` naming the first failed check in check order.
+    Nothing stored is changed either way."""
+    report = validation_report(spark, tables_dir).persist()
+    quality.enforce_gates(report)
+    return report
+
+
 def validation_report_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same 21 checks on each station's rows, to see which stations block publishing."""
     daily, monthly = rollup_tables(spark, tables_dir, ids=False)
