@@ -10,8 +10,6 @@ import re
 import zipfile
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
 from wxforge import config

@@ -17,6 +17,7 @@ JOBS = [
     "seasonal_outliers_monthly",
     "all_outliers",
     "outlier_samples",
+    "station_publish_blockers",
 ]
 
 

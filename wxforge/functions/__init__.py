@@ -6,7 +6,6 @@ from wxforge.functions.time import (
     observed_at,
     offset_minutes,
     utc_date,
-    utc_hour_start,
 )
 from wxforge.functions.values import missing_to_null, nan_to_null, same_double
 from wxforge.functions.weather import (
@@ -27,6 +26,5 @@ __all__ = [
     "same_double",
     "season_of_month",
     "utc_date",
-    "utc_hour_start",
     "wind_strength",
 ]

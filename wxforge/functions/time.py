@@ -81,11 +81,6 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
-def utc_hour_start(ts) -> Column:
-    """Start of the UTC clock hour holding the instant."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
-
-
 def local_date_text(text) -> Column:
     """The calendar date written in the local time text, before any conversion."""
     t = F.trim(_col(text))

@@ -255,6 +255,7 @@ def incremental_daily_refresh(
 
 
 RUN_LOG = "_runs"
+RUN_SCHEMA = "published_version long, high_water_mark_us long"
 
 
 def _last_successful_mark(spark: SparkSession, tables_dir: str, store: PublishedStore):
@@ -265,7 +266,9 @@ def _last_successful_mark(spark: SparkSession, tables_dir: str, store: Published
         F.unix_micros("high_water_mark").alias("m")
     )
     try:
-        own = spark.read.json(f"{store.root}/{RUN_LOG}").select(F.col("high_water_mark_us").alias("m"))
+        own = spark.read.schema(RUN_SCHEMA).json(f"{store.root}/{RUN_LOG}").select(
+            F.col("high_water_mark_us").alias("m")
+        )
         marks = marks.unionByName(own)
     except Exception:
         pass
@@ -298,9 +301,7 @@ def resume_after_stop(
     if apply and touched.limit(1).count() > 0:
         _refresh_touched(spark, store, raw, touched)
         new_mark = pending.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]
-        record = spark.createDataFrame(
-            [(store.version(), new_mark)], "published_version long, high_water_mark_us long"
-        )
+        record = spark.createDataFrame([(store.version(), new_mark)], RUN_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{store.root}/{RUN_LOG}")
     return touched
 

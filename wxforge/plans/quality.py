@@ -34,6 +34,28 @@ def validation_report_by_station(spark: SparkSession, tables_dir: str) -> DataFr
     return quality.validation_report_by(daily, monthly, ["station_id"])
 
 
+def station_publish_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose own rows fail an error check: the first failed check in check order,
+    its violations, and how many error checks fail in all, to chase the stations that
+    stop a full publish."""
+    daily, monthly = rollup_tables(spark, tables_dir, ids=False)
+    per_station = quality.validation_report_by(daily, monthly, ["station_id"])
+    failed = per_station.where((F.col("severity") == quality.ERROR) & (F.col("violations") > 0))
+    first = failed.groupBy("station_id").agg(
+        F.min_by(F.struct("check_order", "table_name", "check_name", "column_name", "violations"), "check_order").alias("f"),
+        F.count(F.lit(1)).cast("long").alias("failed_checks"),
+    )
+    return first.select(
+        "station_id",
+        F.col("f.check_order").alias("first_failed_check"),
+        F.col("f.table_name").alias("table_name"),
+        F.col("f.check_name").alias("check_name"),
+        F.col("f.column_name").alias("column_name"),
+        F.col("f.violations").alias("violations"),
+        "failed_checks",
+    )
+
+
 def wind_speed_outliers(
     spark: SparkSession, tables_dir: str, threshold: float = config.WIND_WARNING_KMH
 ) -> DataFrame:

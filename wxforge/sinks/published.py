@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+LOG_SCHEMA = "version long, table_name string, location string"
+
+
 class PublishedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,11 +30,9 @@ class PublishedStore:
     # ------------------------------------------------------------------ reading
     def _entries(self) -> list:
         try:
-            log = self.spark.read.json(self.log)
+            log = self.spark.read.schema(LOG_SCHEMA).json(self.log)
         except AnalysisException:
             return []
-        if "version" not in log.columns:
-            return []
         latest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
         if latest is None:
             return []
@@ -54,7 +55,7 @@ class PublishedStore:
     def _commit(self, locations: Mapping[str, str]) -> int:
         version = self.version() + 1
         rows = [(version, name, loc) for name, loc in sorted(locations.items())]
-        record = self.spark.createDataFrame(rows, "version long, table_name string, location string")
+        record = self.spark.createDataFrame(rows, LOG_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.log}/version={version:08d}")
         return version
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wxforge import config
-from wxforge.functions import nan_to_null, observed_at, utc_date, utc_hour_start, wind_strength
+from wxforge.functions import nan_to_null, observed_at, utc_date, wind_strength
 from wxforge.operators import rollups
 from wxforge.operators.ordering import with_ordered_id
 from wxforge.operators.sequence import with_previous
