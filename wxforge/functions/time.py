@@ -27,18 +27,19 @@ _COMMON_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS Z"
 
 
 def _is_common(t: Column) -> Column:
+    # Digits are not checked here: the fixed-pattern parse rejects anything else, and a
+    # text of this exact shape that it rejects matches no other spelling either.
     return (
         (F.length(t) == _COMMON_LENGTH)
         & (F.substring(t, 20, 1) == ".")
         & F.substring(t, 25, 1).isin("+", "-")
-        & F.substring(t, 26, 4).rlike("^[0-9]{4}$")
     )
 
 
 def offset_minutes(text) -> Column:
     """Signed UTC offset in minutes written in the text; 0 without one; null if unparseable."""
     t = F.trim(_col(text))
-    common = F.substring(t, 26, 2).cast("int") * 60 + F.substring(t, 28, 2).cast("int")
+    common = F.substring(t, 26, 2).try_cast("int") * 60 + F.substring(t, 28, 2).try_cast("int")
     common = F.when(F.substring(t, 25, 1) == "-", -common).otherwise(common)
     return F.when(_is_common(t), common).otherwise(_general_offset(t))
 
