@@ -172,14 +172,15 @@ def daily_weather_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalised_precip_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly precipitation mode after trimming and lower-casing, beside the exact-text mode."""
-    clean = clean_frame(spark, tables_dir).persist()
+    """Monthly precipitation mode after trimming and lower-casing, beside the exact-text
+    mode. Both come from one count per exact text, so the readings are read once."""
+    clean = clean_frame(spark, tables_dir)
     keys = ["station_id", "month"]
+    counts = clean.groupBy(*keys, "precip_type").agg(F.count(F.lit(1)).alias("_n")).persist()
+    exact = _mode_of_counts(counts, keys, F.col("precip_type"), "exact_mode_precip_type")
     norm = F.lower(F.trim("precip_type"))
-    normalised = clean.select(*keys, F.when(norm != "", norm).alias("precip_norm"))
-    loose = rollups.unique_mode(normalised, keys, "precip_norm", "mode_precip_type")
-    exact = rollups.unique_mode(clean, keys, "precip_type", "exact_mode_precip_type")
-    present = clean.select(*keys).distinct()
+    loose = _mode_of_counts(counts, keys, F.when(norm != "", norm), "mode_precip_type")
+    present = counts.select(*keys).distinct()
     return (
         present.join(loose, keys, "left")
         .join(exact, keys, "left")
@@ -187,6 +188,16 @@ def normalised_precip_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _mode_of_counts(counts: DataFrame, keys: list[str], value, out: str) -> DataFrame:
+    """Unique most frequent value per group from per-text counts (null values do not vote)."""
+    votes = counts.select(*keys, value.alias("_v"), "_n").where(F.col("_v").isNotNull())
+    totals = votes.groupBy(*keys, "_v").agg(F.sum("_n").alias("_votes"))
+    top = totals.withColumn("_top", F.max("_votes").over(Window.partitionBy(*keys))).where(
+        F.col("_votes") == F.col("_top")
+    )
+    return top.groupBy(*keys).agg(F.when(F.count(F.lit(1)) == 1, F.max("_v")).alias(out))
+
+
 def precip_counts_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per station, month of year and exact precipitation text, with shares."""
     clean = clean_frame(spark, tables_dir)
@@ -233,39 +244,37 @@ def local_date_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rate_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: raw rows, exact copies, re-sends with a later arrival, and the same
-    instant spelled another way. One shuffle of the raw rows; the rest runs on its result."""
+    instant spelled another way.
+
+    One chain of aggregations, each over the previous one's output: identical rows,
+    then rows equal but for arrival, then rows equal but for arrival and time spelling.
+    Counts are carried up the chain, so nothing is read twice or cached."""
     raw = readings(spark, tables_dir)
     every = ["station_id"] + config.READING_COLUMNS + ["ingested_at"]
     but_arrival = ["station_id"] + config.READING_COLUMNS
     values = ["station_id"] + [c for c in config.READING_COLUMNS if c != "formatted_date"]
-    exact = raw.groupBy(*every).agg(F.count(F.lit(1)).alias("_n")).persist()
+    exact = raw.groupBy(*every).agg(F.count(F.lit(1)).alias("_n"))
     arrivals = exact.groupBy(*but_arrival).agg(
-        F.count(F.lit(1)).alias("_arrivals"), F.sum("_n").alias("_rows")
+        F.sum("_n").alias("_rows"),
+        F.sum(F.col("_n") - 1).alias("_exact"),
+        F.count(F.lit(1)).alias("_arrivals"),
     )
-    spellings = (
-        arrivals.withColumn("_obs", observed_at("formatted_date"))
-        .where(F.col("_obs").isNotNull())
-        .groupBy(*values, "_obs")
-        .agg(F.count(F.lit(1)).alias("_spellings"))
-        .groupBy("station_id")
-        .agg(F.sum(F.col("_spellings") - 1).alias("spelling_copies"))
+    # Texts without a parseable time never collapse, so they keep their own group.
+    instant = observed_at("formatted_date")
+    spelling_key = F.when(instant.isNotNull(), F.unix_micros(instant).cast("string")).otherwise(
+        F.concat(F.lit("text:"), F.coalesce("formatted_date", F.lit("")))
     )
-    per_station = exact.groupBy("station_id").agg(
-        F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("exact_copies")
+    spellings = arrivals.groupBy(*values, spelling_key.alias("_instant")).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_exact").alias("_exact"),
+        F.sum(F.col("_arrivals") - 1).alias("_resent"),
+        F.count(F.lit(1)).alias("_spellings"),
     )
-    resent = arrivals.groupBy("station_id").agg(
-        F.sum(F.col("_arrivals") - 1).alias("resent_copies")
-    )
-    return (
-        per_station.join(resent, "station_id", "left")
-        .join(spellings, "station_id", "left")
-        .select(
-            "station_id",
-            "rows",
-            "exact_copies",
-            F.coalesce("resent_copies", F.lit(0)).cast("long").alias("resent_copies"),
-            F.coalesce("spelling_copies", F.lit(0)).cast("long").alias("spelling_copies"),
-        )
+    return spellings.groupBy("station_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_exact").cast("long").alias("exact_copies"),
+        F.sum("_resent").cast("long").alias("resent_copies"),
+        F.sum(F.col("_spellings") - 1).cast("long").alias("spelling_copies"),
     )
 
 
@@ -497,7 +506,7 @@ def arrival_daily_means(raw: DataFrame, lateness_hours: float | None) -> DataFra
 def late_row_impact(spark: SparkSession, tables_dir: str, lateness_hours: float = 48.0) -> DataFrame:
     """Per station-day with rows arriving after the lateness limit: how many, and the
     day's mean temperature with and without the limit, to choose the streaming limit."""
-    raw = readings(spark, tables_dir).persist()
+    raw = readings(spark, tables_dir)
     ts = observed_at("formatted_date")
     day = utc_date(ts)
     deadline = F.timestamp_seconds((F.unix_date(day) + 1) * 86400 + int(lateness_hours * 3600))
