@@ -88,3 +88,21 @@ def test_top_k_equals_pandas(spark, rows, k):
     pdf["rank"] = pdf.groupby("g").cumcount() + 1
     expected = pdf[pdf["rank"] <= k][["g", "id", "v", "rank"]]
     assert_same_rows(got[["g", "id", "v", "rank"]], expected)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.one_of(st.none(), st.sampled_from(["rain", "snow", "Rain", " snow"]))),
+                min_size=1, max_size=200))
+def test_unique_mode_equals_pandas(spark, rows):
+    from wxforge.operators.rollups import unique_mode
+
+    df = spark.createDataFrame(rows, "g long, p string")
+    got = {r.g: r.mode for r in unique_mode(df, ["g"], "p").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "p"])
+    for g, group in pdf.groupby("g"):
+        counts = group["p"].dropna().value_counts()
+        if len(counts) == 0:
+            assert got.get(g) is None
+            continue
+        winners = counts[counts == counts.max()]
+        assert got.get(g) == (winners.index[0] if len(winners) == 1 else None)

@@ -18,26 +18,28 @@ def means(columns: dict[str, str]) -> list[Column]:
 
 
 def unique_mode(
-    df: DataFrame, group: Sequence[str], value: str, out: str = "mode"
+    df: DataFrame, group: Sequence[str], value, out: str = "mode", weight: str | None = None
 ) -> DataFrame:
     """The value held by strictly more rows than any other, per group; null on a tie.
 
-    Missing values do not vote. Counting is a partial aggregate keyed by the value, so a
-    large group spreads over many tasks; only the few distinct values per group meet in
-    the window.
+    ``value`` is a column name or expression; missing values do not vote. With
+    ``weight`` each row counts that many votes (for input that is already counted).
+    Counting is a partial aggregate keyed by the value, so a large group spreads over
+    many tasks; only the few distinct values per group meet in the window.
     """
     group = list(group)
+    v = F.col(value) if isinstance(value, str) else value
+    votes = F.sum(weight) if weight else F.count(F.lit(1))
     counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(F.count(F.lit(1)).alias("_votes"))
+        df.select(*group, v.alias("_value"), *([weight] if weight else []))
+        .where(F.col("_value").isNotNull())
+        .groupBy(*group, "_value")
+        .agg(votes.alias("_votes"))
     )
     top = counts.withColumn("_top", F.max("_votes").over(Window.partitionBy(*group))).where(
         F.col("_votes") == F.col("_top")
     )
-    return top.groupBy(*group).agg(
-        F.when(F.count(F.lit(1)) == 1, F.max(value)).alias(out)
-    )
+    return top.groupBy(*group).agg(F.when(F.count(F.lit(1)) == 1, F.max("_value")).alias(out))
 
 
 def day_partials(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:
@@ -83,15 +85,15 @@ def monthly_from_partials(
         F.sum("_rows").alias("_votes"),
         *[F.sum(f"_{k}_{src}").alias(f"_{k}_{src}") for src in config.MONTHLY_MEANS for k in ("s", "n")],
     )
-    avgs = per_text.groupBy(*keys).agg(*_means_from(config.MONTHLY_MEANS))
-    votes = per_text.where(F.col("precip_type").isNotNull())
-    top = votes.withColumn("_top", F.max("_votes").over(Window.partitionBy(*keys))).where(
-        F.col("_votes") == F.col("_top")
-    )
-    mode = top.groupBy(*keys).agg(
-        F.when(F.count(F.lit(1)) == 1, F.max("precip_type")).alias("mode_precip_type")
+    # The top vote count per group comes from a window over the same partitioning the
+    # final aggregate uses, so the per-text rows are read once and shuffled once.
+    voting = F.col("precip_type").isNotNull()
+    top = F.max(F.when(voting, F.col("_votes"))).over(Window.partitionBy(*keys))
+    winners = voting & (F.col("_votes") == F.col("_top"))
+    return per_text.withColumn("_top", top).groupBy(*keys).agg(
+        *_means_from(config.MONTHLY_MEANS),
+        F.when(F.count_if(winners) == 1, F.max(F.when(winners, F.col("precip_type")))).alias("mode_precip_type"),
     )
-    return avgs.join(mode, keys, "left")
 
 
 def daily_rollup(clean: DataFrame, series: Sequence[str] = ("station_id",)) -> DataFrame:

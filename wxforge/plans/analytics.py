@@ -177,9 +177,9 @@ def normalised_precip_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_frame(spark, tables_dir)
     keys = ["station_id", "month"]
     counts = clean.groupBy(*keys, "precip_type").agg(F.count(F.lit(1)).alias("_n")).persist()
-    exact = _mode_of_counts(counts, keys, F.col("precip_type"), "exact_mode_precip_type")
+    exact = rollups.unique_mode(counts, keys, "precip_type", "exact_mode_precip_type", weight="_n")
     norm = F.lower(F.trim("precip_type"))
-    loose = _mode_of_counts(counts, keys, F.when(norm != "", norm), "mode_precip_type")
+    loose = rollups.unique_mode(counts, keys, F.when(norm != "", norm), "mode_precip_type", weight="_n")
     present = counts.select(*keys).distinct()
     return (
         present.join(loose, keys, "left")
@@ -188,16 +188,6 @@ def normalised_precip_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _mode_of_counts(counts: DataFrame, keys: list[str], value, out: str) -> DataFrame:
-    """Unique most frequent value per group from per-text counts (null values do not vote)."""
-    votes = counts.select(*keys, value.alias("_v"), "_n").where(F.col("_v").isNotNull())
-    totals = votes.groupBy(*keys, "_v").agg(F.sum("_n").alias("_votes"))
-    top = totals.withColumn("_top", F.max("_votes").over(Window.partitionBy(*keys))).where(
-        F.col("_votes") == F.col("_top")
-    )
-    return top.groupBy(*keys).agg(F.when(F.count(F.lit(1)) == 1, F.max("_v")).alias(out))
-
-
 def precip_counts_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per station, month of year and exact precipitation text, with shares."""
     clean = clean_frame(spark, tables_dir)
