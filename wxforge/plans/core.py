@@ -46,7 +46,11 @@ def rollup_tables(
 
     Without ``ids`` the positional id is skipped, for consumers that never read it.
     """
+    # The per-day partial sums are small next to the readings. They are cached and filled
+    # by one pass before both tables branch off, so the branches never recompute the
+    # readings; a lost cache block is rebuilt from lineage.
     partials = rollups.day_partials(clean_frame(spark, tables_dir)).persist()
+    partials.count()
     daily = rollups.daily_from_partials(partials)
     monthly = rollups.monthly_from_partials(partials)
     if ids:
@@ -57,15 +61,15 @@ def rollup_tables(
 def daily_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per station and UTC date: six means, the wind-strength label and a
     positional id in (station_id, formatted_date) order; stores the daily table."""
-    clean = clean_frame(spark, tables_dir)
-    return store(rollups.daily_table(clean), "daily_weather", output_dir)
+    daily, _ = rollup_tables(spark, tables_dir, ids=False)
+    return store(rollups.with_daily_id(daily), "daily_weather", output_dir)
 
 
 def monthly_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per station and month of year (all years pooled): five means, the unique
     most common precipitation type and a positional id; stores the monthly table."""
-    clean = clean_frame(spark, tables_dir)
-    return store(rollups.monthly_table(clean), "monthly_weather", output_dir)
+    _, monthly = rollup_tables(spark, tables_dir, ids=False)
+    return store(rollups.with_monthly_id(monthly), "monthly_weather", output_dir)
 
 
 def column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
