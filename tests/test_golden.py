@@ -103,7 +103,7 @@ def test_wind_band_edges(spark):
 
 
 def _python_band(kmh):
-    """The band as the established job computes it: round to 0.1 m/s, then look it up."""
+    """The band by definition: round to 0.1 m/s, then look it up."""
     if kmh is None or math.isnan(kmh):
         return None
     s = round(kmh / 3.6, 1)

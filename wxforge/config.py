@@ -1,6 +1,6 @@
 """Column names, rules and thresholds of the weather ETL.
 
-Everything that must match the established job's numbers lives here as plain data, so
+Every rule and threshold the jobs apply lives here as plain data, so
 operators take them as arguments and callers can override them.
 """
 

@@ -1,6 +1,6 @@
 """From raw readings to the clean readings both rollups share.
 
-Order matters and follows the established job: parse times, fill gaps with the series'
+Order matters: parse times, fill gaps with the series'
 exact medians (taken over all raw rows, repeats and rows without a time included), then
 drop repeated readings, so rows that filling made equal collapse too.
 """

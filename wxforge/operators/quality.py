@@ -44,7 +44,7 @@ def table_checks(
     wind_threshold: float | None = None,
     seasonal_column: str = "avg_temperature_c",
 ) -> list[Check]:
-    """The established checks of one table, in checking order."""
+    """The checks of one table, in checking order."""
     checks = [Check(table_name, "not_null", c, ERROR, F.col(c).isNull()) for c in not_null]
     checks += [
         Check(table_name, "range", c, ERROR, ~F.coalesce(F.col(c).between(lo, hi), F.lit(False)))

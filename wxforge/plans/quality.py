@@ -13,7 +13,7 @@ SAMPLE_SIZE = 5
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven established checks over the daily then monthly table: 21 rows, one per
+    """The seven checks over the daily then monthly table: 21 rows, one per
     check and column, with violation counts; error checks are the publishing gates."""
     daily, monthly = rollup_tables(spark, tables_dir, ids=False)
     return quality.validation_report(daily, monthly)
