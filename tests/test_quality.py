@@ -69,3 +69,13 @@ def test_value_on_bound_passes_and_beyond_fails(spark):
     assert by_order[10] == 0 and by_order[11] == 0  # 150 is on the bound, not above it
     assert by_order[12] == 1
     assert all(by_order[o] == 0 for o in range(13, 22))  # empty monthly table passes
+
+
+def test_validate_fails_the_run_naming_the_first_failed_gate(spark, tables_dir):
+    rows = plans.validation_report(spark, tables_dir).collect()
+    first = quality.first_failed_gate(rows)
+    if first is None:
+        assert plans.validate(spark, tables_dir).count() == 21
+    else:
+        with pytest.raises(quality.ValidationError, match=f"check {first} "):
+            plans.validate(spark, tables_dir)
