@@ -1,7 +1,8 @@
 """Robust anomaly scores of readings against their station's own history.
 
 For each station and month of year, every measure gets a median and a median absolute
-deviation (both from percentile_approx, so memory per group stays bounded). A reading's
+deviation (both from percentile_approx, so memory per group stays bounded; the readings
+are re-read from column-pruned Parquet rather than cached). A reading's
 score is its largest robust z-score over the measures; faults that the fixed range checks
 miss, such as humidity sent in percent or a stuck anemometer, stand out.
 """
@@ -36,7 +37,7 @@ def reading_anomaly_scores(spark: SparkSession, tables_dir: str, flag_score: flo
         "station_id", ts.alias("observed_at"), "ingested_at",
         F.month(utc_date(ts)).alias("month"),
         *[nan_to_null(c).alias(c) for c in SCORED],
-    ).persist()
+    )
     keys = ["station_id", "month"]
     centre = rows.groupBy(*keys).agg(
         *[F.percentile_approx(c, 0.5, ACCURACY).alias(f"med_{c}") for c in SCORED]
