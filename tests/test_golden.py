@@ -122,3 +122,15 @@ def test_wind_bands_match_round_then_lookup_on_a_grid(spark):
     df = spark.createDataFrame([(v,) for v in speeds], "kmh double")
     got = [r.label for r in df.select(wind_strength("kmh").alias("label")).collect()]
     assert got == [_python_band(v) for v in speeds]
+
+
+def test_kmh_to_ms_matches_python_rounding_exactly(spark, tables_dir):
+    from wxforge.functions import kmh_to_ms
+
+    grid = [i / 100 for i in range(0, 40000)]
+    data = [r.wind_speed_kmh for r in spark.read.parquet(f"{tables_dir}/weather_hourly.parquet")
+            .select("wind_speed_kmh").distinct().collect()]
+    speeds = [v for v in grid + data if v is not None and not math.isnan(v)]
+    df = spark.createDataFrame([(v,) for v in speeds], "kmh double")
+    got = [r.ms for r in df.select(kmh_to_ms("kmh").alias("ms")).collect()]
+    assert got == [round(v / 3.6, 1) for v in speeds]

@@ -12,10 +12,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# 2^27 + 1: splits a double into two halves whose products with small integers are exact.
+_SPLITTER = 134217729.0
+
+
+def round_tenth_exact(value) -> Column:
+    """A double rounded to one decimal as its exact binary value dictates, ties to even.
+
+    ``value * 10`` is carried exactly as ``p + e`` (a Veltkamp split makes both partial
+    products exact), so the rare values whose rounded product lands on a half are sent
+    the way their exact value lies. Plain double arithmetic, so it stays in codegen."""
+    q = _col(value)
+    c = q * _SPLITTER
+    hi = c - (c - q)
+    lo = q - hi
+    p = q * 10.0
+    e = (hi * 10.0 - p) + lo * 10.0
+    base = F.floor(p)
+    tie = (p - base) == 0.5
+    n = F.when(tie & (e > 0), base + 1).when(tie & (e < 0), base).otherwise(F.rint(p))
+    return F.when(F.abs(q) < 1e15, n / 10.0).otherwise(F.bround(q, 1))
+
+
 def kmh_to_ms(speed_kmh) -> Column:
-    """km/h -> m/s rounded to one decimal, ties to the even tenth; NaN gives null."""
+    """km/h -> m/s rounded to one decimal (exact binary value, ties to the even tenth);
+    NaN gives null."""
     x = _col(speed_kmh)
-    return F.when(~F.isnan(x), F.bround(x / 3.6, 1))
+    return F.when(~F.isnan(x), round_tenth_exact(x / 3.6))
 
 
 def wind_strength(speed_kmh, bands=config.WIND_BANDS) -> Column:
