@@ -25,9 +25,10 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        # A local-mode session runs on one machine, so a fresh local folder is shared.
-        root = tempfile.mkdtemp(prefix="wxforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # A local-mode session runs on one machine, so a fresh local folder is shared;
+        # later calls find it as the context's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxforge-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
