@@ -3,6 +3,7 @@ on generated data that includes a hot key holding most rows, repeats, nulls and
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -106,3 +107,41 @@ def test_unique_mode_equals_pandas(spark, rows):
             continue
         winners = counts[counts == counts.max()]
         assert got.get(g) == (winners.index[0] if len(winners) == 1 else None)
+
+
+_instants = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 12, 31))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(_instants, st.integers(-14 * 60, 14 * 60), st.sampled_from(["hhmm", "hh:mm", "none", "short"])),
+                min_size=1, max_size=60))
+def test_time_parsing_equals_python(spark, cases):
+    from wxforge.functions import observed_at, offset_minutes, utc_date
+
+    texts, expected = [], []
+    for local, offset, style in cases:
+        local = local.replace(microsecond=(local.microsecond // 1000) * 1000)
+        if style == "none":
+            offset = 0
+        sign = "-" if offset < 0 else "+"
+        hh, mm = divmod(abs(offset), 60)
+        stamp = local.strftime("%Y-%m-%d %H:%M:%S")
+        frac = f"{local.microsecond // 1000:03d}"
+        if style == "short":
+            frac = frac.rstrip("0") or "0"
+        text = f"{stamp}.{frac}"
+        if style in ("hhmm", "short"):
+            text += f" {sign}{hh:02d}{mm:02d}"
+        elif style == "hh:mm":
+            text += f" {sign}{hh:02d}:{mm:02d}"
+        utc = local - dt.timedelta(minutes=offset)
+        micros = int((utc - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+        texts.append((text,))
+        expected.append((micros, utc.date().isoformat(), offset))
+    df = spark.createDataFrame(texts, "t string")
+    got = df.select(
+        F.unix_micros(observed_at("t")).alias("us"),
+        F.date_format(utc_date(observed_at("t")), "yyyy-MM-dd").alias("d"),
+        offset_minutes("t").alias("o"),
+    ).collect()
+    assert [(r.us, r.d, r.o) for r in got] == expected
