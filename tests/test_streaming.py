@@ -80,9 +80,14 @@ def test_dedup_stream_takes_a_first_arrival(spark, tables_dir):
     _compare("streaming_dedup_readings", spark_rows(jobs.streaming_dedup_readings(spark, tables_dir)), tables_dir)
 
 
-def test_file_ingest_stream_equals_batch_ingest(spark, tables_dir):
-    streamed = jobs.streaming_file_ingest(spark, tables_dir)
+def test_file_ingest_stream_equals_batch_ingest(spark, tables_dir, tmp_path):
+    work = str(tmp_path / "files")
+    streamed = jobs.streaming_file_ingest(spark, tables_dir, work)
     batch = landing.ingest_landed_files(spark, tables_dir).select(
         "source_path", "line_number", "station_code", "observed_at", "temperature_c"
     )
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
+    assert_same_rows(
+        spark_rows(jobs.file_ingest_quarantine(spark, work)),
+        spark_rows(landing.malformed_csv_lines(spark, tables_dir)),
+    )

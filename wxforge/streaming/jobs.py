@@ -295,10 +295,13 @@ def _ingest_batch(out_dir: str):
         facts = src.file_facts(lines).select(
             "path", "folder", "is_archive_name", "valid_archive", "readable"
         )
-        parsed = src.parsed_lines(lines, selected_only=False)
+        parsed = src.parsed_lines(lines, selected_only=False).persist()
+        bad = src.quarantine(lines, parsed, selected_only=False)
         tag = F.lit(batch_id).cast("long")
         facts.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/files")
         parsed.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/lines")
+        bad.withColumn("batch_id", tag).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/quarantine")
+        parsed.unpersist()
         lines.unpersist()
 
     return write
@@ -317,23 +320,46 @@ def file_ingest_stream(
     return writer.start()
 
 
+def _selected_paths(spark: SparkSession, work: str) -> DataFrame:
+    """Files each folder currently selects, from every file recorded so far: a valid
+    archive wins over its plain file, whatever order they arrived in."""
+    files = spark.read.parquet(f"{work}/result/files")
+    latest = files.groupBy("path").agg(
+        F.max_by(F.struct("folder", "is_archive_name", "valid_archive"), "batch_id").alias("f")
+    ).select("path", "f.*")
+    has_archive = latest.groupBy("folder").agg(F.max(F.col("is_archive_name") & F.col("valid_archive")).alias("_va"))
+    return latest.join(has_archive, "folder").where(
+        F.when(F.col("_va"), F.col("is_archive_name") & F.col("valid_archive")).otherwise(~F.col("is_archive_name"))
+    ).select(F.col("path").alias("source_path"))
+
+
 def streaming_file_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landed files ingested as they appear: the rows of the file each folder currently
     selects (a valid archive arriving later withdraws its plain file's rows)."""
     work = work_dir or new_work_dir(spark, "streaming_files")
     run_available(lambda: file_ingest_stream(spark, tables_dir, work))
-    files = spark.read.parquet(f"{work}/result/files")
-    latest = files.groupBy("path").agg(F.max_by(F.struct("folder", "is_archive_name", "valid_archive"), "batch_id").alias("f"))
-    latest = latest.select("path", "f.*")
-    has_archive = latest.groupBy("folder").agg(F.max(F.col("is_archive_name") & F.col("valid_archive")).alias("_va"))
-    chosen = latest.join(has_archive, "folder").where(
-        F.when(F.col("_va"), F.col("is_archive_name") & F.col("valid_archive")).otherwise(~F.col("is_archive_name"))
-    ).select(F.col("path").alias("source_path"))
+    return file_ingest_rows(spark, work)
+
+
+def file_ingest_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The current reading rows of a file-ingest stream's output."""
     lines = spark.read.parquet(f"{work}/result/lines")
     good = lines.where(~F.col("lacks_required") & F.col("reason").isNull())
     once_each = good.groupBy("source_path", "line_number").agg(
         F.max_by(F.struct("station_code", "observed_at", "temperature_c"), "batch_id").alias("r")
     )
-    return once_each.join(chosen, "source_path", "left_semi").select(
+    return once_each.join(_selected_paths(spark, work), "source_path", "left_semi").select(
         "source_path", "line_number", "r.station_code", "r.observed_at", "r.temperature_c"
     )
+
+
+def file_ingest_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """The current quarantine of a file-ingest stream's output: bad lines and files
+    lacking required columns, of the files currently selected."""
+    bad = spark.read.parquet(f"{work}/result/quarantine")
+    once_each = bad.groupBy("source_path", "line_number").agg(
+        F.max_by(F.struct("reason", "line"), "batch_id").alias("q")
+    )
+    return once_each.join(_selected_paths(spark, work), "source_path", "left_semi").select(
+        "source_path", "line_number", "q.reason", "q.line"
+    )
