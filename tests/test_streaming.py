@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_one_of_tied, assert_same_rows, duck, duck_rows, spark_rows
 from wxforge.plans import landing
-from wxforge.streaming import jobs
+from wxforge.streaming import jobs, runner
 from wxforge.plans.sql import sql_text
 
 JOBS = [
@@ -91,3 +91,18 @@ def test_file_ingest_stream_equals_batch_ingest(spark, tables_dir, tmp_path):
         spark_rows(jobs.file_ingest_quarantine(spark, work)),
         spark_rows(landing.malformed_csv_lines(spark, tables_dir)),
     )
+
+
+def test_compaction_keeps_the_final_table(spark, tables_dir, tmp_path):
+    chunks = _split_by_arrival(spark, tables_dir, tmp_path)
+    source = tmp_path / "source"
+    table = source / "weather_hourly.parquet"
+    work = str(tmp_path / "work")
+    key = ["station_id", "formatted_date"]
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.mode("append").parquet(str(table))
+        jobs.daily_weather_stream(spark, str(source), work).awaitTermination()
+        if i == 1:
+            assert runner.compact(spark, f"{work}/result", key, jobs.STREAM_DAILY_SCHEMA) >= 0
+    result = jobs.streaming_daily_weather(spark, str(source), work)
+    _compare("streaming_daily_weather", spark_rows(result), tables_dir)
