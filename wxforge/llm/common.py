@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wxforge.session import new_work_dir
 
 #: Words are runs of anything but ASCII white space; ``bytes.split()`` cuts the same way.
 WORD_GAP = r"[\x20\x09-\x0D]+"
+#: Documents handled at once inside a Python task.
+BLOCK_ROWS = 256
+
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -34,3 +42,43 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for null."""
     return F.size(words(text)).cast("long")
+
+
+def describe_texts(docs: DataFrame, describe: Callable[[list[bytes]], dict], schema: str) -> DataFrame:
+    """Replaces ``text`` by columns that Python computes from it; other columns stay.
+
+    ``describe`` gets a few hundred whole texts at a time as UTF-8 bytes, null as empty,
+    and returns values for each column of ``schema``.
+    """
+    kept = docs.drop("text")
+    added = StructType.fromDDL(schema)
+    out = StructType(kept.schema.fields + added.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(added)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                texts = part.column(part.num_columns - 1).cast(pa.binary()).fill_null(b"").to_pylist()
+                found = describe(texts)
+                columns = [pa.array(found[f.name], f.type) for f in types]
+                yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, names=out.names)
+
+    return docs.select(*[F.col(f"`{c}`") for c in kept.columns], "text").mapInArrow(run, out)
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of the ids whose labels no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """Texts of at most ``limit`` labelled documents outside the held-out fifth, with their
+    ``label``: those whose ids hash lowest, so the choice is random but repeatable."""
+    chosen = (
+        labels.select("doc_id", F.col(label).alias("label"))
+        .where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+        .orderBy(F.xxhash64("doc_id"), "label")
+        .limit(limit)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
