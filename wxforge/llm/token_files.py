@@ -16,7 +16,9 @@ from __future__ import annotations
 import io
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from wxforge.session import new_work_dir, read_table
 END_ID = 1
 #: Text bytes that make up a shard file, roughly.
 SHARD_TEXT_BYTES = 16 << 20
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers (some 150 MB) before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 #: The key of documents whose id is null.
 NULL_KEY = -(1 << 63)
 
@@ -140,7 +142,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        self.tokenizer, self.width = Tokenizer.from_str(tokenizer_json), width
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.code = {2: "H", 4: "I"}[width]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -149,10 +152,16 @@ class WordEncoder:
             self.known.clear()
         new = list({w for words in split for w in words}.difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype=f"<u{self.width}").tobytes()) for w, e in zip(new, found))
+        self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(new, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, width: int) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json, width)
+
+
 def _id_width(tokenizer_json: str) -> int:
     from tokenizers import Tokenizer
 
@@ -171,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> int:
     width = _id_width(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, width)
+        encoder = word_encoder(tokenizer_json, width)
         keys, lengths = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
