@@ -31,8 +31,10 @@ from wxforge.session import new_work_dir, read_table
 END_ID = 1
 #: Text bytes that make up a shard file, roughly.
 SHARD_TEXT_BYTES = 16 << 20
-#: Words whose ids a Python worker remembers (some 150 MB) before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a Python worker remembers before it forgets those it hasn't met for as long.
+REMEMBERED_WORDS = 300_000
+#: Words encoded at once; the tokenizer's answers take far more memory than the ids.
+BLOCK_WORDS = 4_096
 #: The key of documents whose id is null.
 NULL_KEY = -(1 << 63)
 
@@ -145,14 +147,22 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.code = {2: "H", 4: "I"}[width]
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(new, found))
+            self.known, self.earlier = {}, self.known
+        new = []
+        for word in {w for words in split for w in words}.difference(self.known):
+            if word in self.earlier:
+                self.known[word] = self.earlier.pop(word)
+            else:
+                new.append(word)
+        for start in range(0, len(new), BLOCK_WORDS):
+            block = new[start : start + BLOCK_WORDS]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
+            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(block, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
