@@ -179,3 +179,27 @@ def test_folder_source_reads_like_the_table(spark, tables_dir, tmp_path):
     table_readings, table_quarantine = landing.ingest(spark, tables_dir)
     assert_same_rows(spark_rows(readings), spark_rows(table_readings.select(*readings.columns)))
     assert_same_rows(spark_rows(quarantine), spark_rows(table_quarantine.select(*quarantine.columns)))
+
+
+def test_damaged_archives_and_odd_lines(spark, tmp_path):
+    # Made-up files: an archive damaged inside, many quotes, Java's number suffix, a blank
+    # last line ending in CRLF, and an empty file.
+    row = "2006-04-01 00:00:00.000 +0000,Clear,rain,{},0.5,0.5,10,180,10,0,1010,{}"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("observations.csv", (HEADER + "\n") * 200)
+    damaged = bytearray(buf.getvalue())
+    damaged[50:60] = b"\xff" * 10
+    plain = "\r\n".join([HEADER, row.format("1", "x"), row.format("1d", "x"), row.format("1", '"' + '""' * 5000 + '"'), "", ""])
+    files = [
+        ("landing/A/observations.csv", plain.encode()),
+        ("landing/A/observations.csv.zip", bytes(damaged)),
+        ("landing/B/observations.csv", b""),
+    ]
+    readings, quarantine = landing.ingest(spark, _frames(spark, files, tmp_path))
+    assert sorted((r.source_path, r.line_number, len(r.daily_summary)) for r in readings.collect()) == [
+        ("landing/A/observations.csv", 2, 1), ("landing/A/observations.csv", 4, 5000),
+    ]
+    assert sorted((r.source_path, r.line_number, r.reason) for r in quarantine.collect()) == [
+        ("landing/A/observations.csv", 3, "bad_number"), ("landing/B/observations.csv", 1, "missing_column"),
+    ]

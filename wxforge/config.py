@@ -146,6 +146,3 @@ COMPASS_POINTS = [
     "N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
     "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW",
 ]
-
-# Largest row count of a side that joins may broadcast after counting it.
-BROADCAST_MAX_ROWS = 200_000

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxforge.session import join_small
+from wxforge.session import join_small, store
 
 DEFAULT_ACCURACY = 10_000
 
@@ -84,7 +84,7 @@ def exact_medians_long(
         .agg(F.percentile_approx("v", probs, accuracy).alias("b"))
         .select(*group, F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     )
-    found = _middle_values(long, group, brackets).persist()
+    found = store(_middle_values(long, group, brackets), "medians")
     missed = found.where(F.col("m1").isNull() | F.col("m2").isNull()).select(*group)
     if missed.limit(1).count() > 0:
         wide = missed.select(

@@ -483,11 +483,12 @@ def arrival_daily_means(raw: DataFrame, lateness_hours: float | None) -> DataFra
         "station_id",
         ts.alias("observed_at"),
         utc_date(ts).alias("formatted_date"),
+        F.col("formatted_date").alias("time_text"),
         *[nan_to_null(c).alias(c) if c in config.MEASURE_COLUMNS else F.col(c) for c in values],
         "ingested_at",
     )
     if lateness_hours is not None:
-        deadline = F.timestamp_seconds((F.unix_date("formatted_date") + 1) * 86400 + int(lateness_hours * 3600))
+        deadline = F.timestamp_seconds((F.unix_date("formatted_date").cast("long") + 1) * 86400 + int(lateness_hours * 3600))
         rows = rows.where(F.col("ingested_at") <= deadline)
     once = rows.drop("ingested_at").distinct()
     return once.groupBy("station_id", "formatted_date").agg(F.avg("temperature_c").alias("avg_temperature_c"))
@@ -499,7 +500,7 @@ def late_row_impact(spark: SparkSession, tables_dir: str, lateness_hours: float
     raw = readings(spark, tables_dir)
     ts = observed_at("formatted_date")
     day = utc_date(ts)
-    deadline = F.timestamp_seconds((F.unix_date(day) + 1) * 86400 + int(lateness_hours * 3600))
+    deadline = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400 + int(lateness_hours * 3600))
     late = (
         raw.where(ts.isNotNull() & (F.col("ingested_at") > deadline))
         .groupBy("station_id", day.alias("formatted_date"))

@@ -9,7 +9,7 @@ from wxforge import config
 from wxforge.functions import kmh_to_ms, observed_at, offset_minutes, utc_date
 from wxforge.operators import cleaning, rollups
 from wxforge.operators.quantiles import exact_medians
-from wxforge.session import new_work_dir, read_table
+from wxforge.session import read_table, store
 
 CLEAN_COLUMNS = (
     ["station_id", "observed_at"] + cleaning.VALUE_COLUMNS + ["utc_date", "month"]
@@ -20,14 +20,6 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_hourly")
 
 
-def store(df: DataFrame, purpose: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (a fresh folder unless one is given) and read it back."""
-    spark = df.sparkSession
-    path = output_dir or new_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def clean_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean readings as a lazy DataFrame (not stored)."""
     return cleaning.clean_readings(readings(spark, tables_dir)).select(*CLEAN_COLUMNS)
@@ -42,15 +34,13 @@ def clean_readings(spark: SparkSession, tables_dir: str, output_dir: str | None
 def rollup_tables(
     spark: SparkSession, tables_dir: str, ids: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Daily and monthly tables from one shared, persisted clean-readings pass.
+    """Daily and monthly tables from one shared, stored clean-readings pass.
 
     Without ``ids`` the positional id is skipped, for consumers that never read it.
     """
-    # The per-day partial sums are small next to the readings. They are cached and filled
-    # by one pass before both tables branch off, so the branches never recompute the
-    # readings; a lost cache block is rebuilt from lineage.
-    partials = rollups.day_partials(clean_frame(spark, tables_dir)).persist()
-    partials.count()
+    # The per-day partial sums are small next to the readings. They are stored before both
+    # tables branch off, so the branches never recompute the readings.
+    partials = store(rollups.day_partials(clean_frame(spark, tables_dir)), "day-partials")
     daily = rollups.daily_from_partials(partials)
     monthly = rollups.monthly_from_partials(partials)
     if ids:

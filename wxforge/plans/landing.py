@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxforge.sources import landed as src
-from wxforge.session import new_work_dir, read_table
+from wxforge.session import new_work_dir, read_table, store
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unpacked, numbered lines of every landed file (persisted for reuse)."""
-    return src.unpacked_lines(read_table(spark, tables_dir, "landed_files")).persist()
+    """Unpacked, numbered lines of every landed file (stored for reuse)."""
+    return store(src.unpacked_lines(read_table(spark, tables_dir, "landed_files")), "landed-lines")
 
 
 def ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed readings and the quarantine, both written under ``output_dir``
     (``readings`` and ``quarantine``); landed files are only read."""
     lines = landed_lines(spark, tables_dir)
-    parsed = src.parsed_lines(lines).persist()
+    parsed = store(src.parsed_lines(lines), "parsed-lines")
     out = output_dir or new_work_dir(spark, "ingest")
     src.good_readings(parsed).write.mode("errorifexists").parquet(f"{out}/readings")
     src.quarantine(lines, parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    parsed.unpersist()
-    lines.unpersist()
     return spark.read.parquet(f"{out}/readings"), spark.read.parquet(f"{out}/quarantine")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from wxforge.plans.core import readings, rollup_tables
 from wxforge.plans.landing import ingest
 from wxforge.sinks.csv import csv_line, write_sorted_csv
 from wxforge.sinks.published import PublishedStore
-from wxforge.session import join_small, new_work_dir, read_table, table_path
+from wxforge.session import join_small, new_work_dir, read_table, store, table_path
 
 DAILY = "daily_published"
 MONTHLY = "monthly_published"
@@ -69,23 +70,23 @@ def gated_publish(spark: SparkSession, tables_dir: str, store_root: str | None =
 def gated_publish_by_station(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Replace each station's published rows only when its own rows pass every error
     check; failing stations and stations without new rows keep their earlier rows."""
-    store = open_store(spark, tables_dir, store_root)
+    published = open_store(spark, tables_dir, store_root)
     daily, monthly = rollup_tables(spark, tables_dir, ids=False)
     report = quality.validation_report_by(daily, monthly, ["station_id"])
     verdict = report.groupBy("station_id").agg(
         F.count_if((F.col("severity") == quality.ERROR) & (F.col("violations") > 0)).alias("_failed")
     )
-    passing = verdict.where(F.col("_failed") == 0).select("station_id").persist()
-    old_daily, old_monthly = store.read(DAILY), store.read(MONTHLY)
+    passing = store(verdict.where(F.col("_failed") == 0).select("station_id"), "passing-stations")
+    old_daily, old_monthly = published.read(DAILY), published.read(MONTHLY)
 
     def merged(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
         kept = join_small(old.drop("id"), passing, "station_id", "left_anti")
         replaced = join_small(new, passing, "station_id", "left_semi")
         return with_ordered_id(kept.unionByName(replaced), key)
 
-    store.publish({DAILY: merged(old_daily, daily, DAILY_KEY), MONTHLY: merged(old_monthly, monthly, MONTHLY_KEY)})
-    counts_d = store.read(DAILY).groupBy("station_id").agg(F.count(F.lit(1)).alias("daily_rows"))
-    counts_m = store.read(MONTHLY).groupBy("station_id").agg(F.count(F.lit(1)).alias("monthly_rows"))
+    published.publish({DAILY: merged(old_daily, daily, DAILY_KEY), MONTHLY: merged(old_monthly, monthly, MONTHLY_KEY)})
+    counts_d = published.read(DAILY).groupBy("station_id").agg(F.count(F.lit(1)).alias("daily_rows"))
+    counts_m = published.read(MONTHLY).groupBy("station_id").agg(F.count(F.lit(1)).alias("monthly_rows"))
     everyone = (
         readings(spark, tables_dir).select("station_id")
         .unionByName(old_daily.select("station_id"))
@@ -110,15 +111,15 @@ def landing_to_published(
 ) -> DataFrame:
     """The full run from files: ingest landed files, build both rollups per station code,
     export them as CSV, validate, and publish both only if every gate passes."""
-    store = open_store(spark, tables_dir, store_root)
+    published = open_store(spark, tables_dir, store_root)
     typed, _ = ingest(spark, tables_dir)
     series = ["station_code"]
     raw = typed.drop("observed_at", "source_path", "line_number")
-    partials = rollups.day_partials(cleaning.clean_readings(raw, series), series).persist()
+    partials = store(rollups.day_partials(cleaning.clean_readings(raw, series), series), "day-partials")
     daily = rollups.with_daily_id(rollups.daily_from_partials(partials, series), series)
     monthly = rollups.with_monthly_id(rollups.monthly_from_partials(partials, series), series)
     export(daily, monthly, export_dir or new_work_dir(spark, "export"))
-    return publish_if_valid(spark, store, daily, monthly)
+    return publish_if_valid(spark, published, daily, monthly)
 
 
 def export(daily: DataFrame, monthly: DataFrame, out_dir: str) -> dict[str, str]:
@@ -226,7 +227,7 @@ def incremental_daily_refresh(
     stored = spark.read.parquet(stored_path)
 
     typed = cleaning.typed_readings(raw)
-    new_medians = exact_medians(typed, ["station_id"], config.FILLED_COLUMNS).persist()
+    new_medians = store(exact_medians(typed, ["station_id"], config.FILLED_COLUMNS), "new-medians")
     old_medians = exact_medians(cleaning.typed_readings(early), ["station_id"], config.FILLED_COLUMNS)
     cols = [f"median_{k}" for k in config.FILLED_COLUMNS]
     moved = new_medians.alias("n").join(old_medians.alias("o"), "station_id", "full_outer").where(
@@ -234,9 +235,10 @@ def incremental_daily_refresh(
     ).select("station_id")
     late = typed.where((F.col("ingested_at") > c) & F.col("observed_at").isNotNull())
     touched_days = late.select("station_id", utc_date("observed_at").alias("formatted_date")).distinct()
-    touched = typed.where(F.col("observed_at").isNotNull()).select(
+    moved_days = typed.where(F.col("observed_at").isNotNull()).select(
         "station_id", utc_date("observed_at").alias("formatted_date")
-    ).join(moved, "station_id", "left_semi").unionByName(touched_days).distinct().persist()
+    ).join(moved, "station_id", "left_semi")
+    touched = store(moved_days.unionByName(touched_days).distinct(), "touched-days")
 
     affected = typed.withColumn("formatted_date", utc_date("observed_at")).join(
         touched, ["station_id", "formatted_date"], "left_semi"
@@ -248,7 +250,7 @@ def incremental_daily_refresh(
         ]
     )
     redone = rollups.daily_rollup(cleaning.with_utc_keys(cleaning.drop_repeated_readings(filled)))
-    merged = upsert(stored.drop("id").join(touched, DAILY_KEY, "left_anti"), redone, DAILY_KEY)
+    merged = stored.drop("id").join(touched, DAILY_KEY, "left_anti").unionByName(redone.select(*stored.drop("id").columns))
     return with_ordered_id(merged, DAILY_KEY).select(
         "id", *DAILY_KEY, *config.DAILY_MEANS.values(), "wind_strength"
     )
@@ -270,8 +272,9 @@ def _last_successful_mark(spark: SparkSession, tables_dir: str, store: Published
             F.col("high_water_mark_us").alias("m")
         )
         marks = marks.unionByName(own)
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     return marks.agg(F.max("m")).collect()[0][0]
 
 
@@ -286,36 +289,37 @@ def resume_after_stop(
     into the published tables, and only after that publish commits is a run recorded
     with the new high-water mark, so a crash before the record leaves the same restart
     point. Returns the touched station-days with their pending row counts."""
-    store = open_store(spark, tables_dir, store_root)
-    mark = _last_successful_mark(spark, tables_dir, store)
+    published = open_store(spark, tables_dir, store_root)
+    mark = _last_successful_mark(spark, tables_dir, published)
     raw = readings(spark, tables_dir)
     mark_col = F.timestamp_micros(F.lit(mark)) if mark is not None else F.lit(None).cast("timestamp")
     pending = raw.where(F.col("ingested_at") > mark_col) if mark is not None else raw
     ts = observed_at("formatted_date")
-    touched = (
+    touched = store(
         pending.where(ts.isNotNull())
         .groupBy("station_id", utc_date(ts).alias("formatted_date"))
         .agg(F.count(F.lit(1)).alias("new_rows"))
-        .withColumn("resume_from", mark_col)
-    ).persist()
+        .withColumn("resume_from", mark_col),
+        "touched-days",
+    )
     if apply and touched.limit(1).count() > 0:
-        _refresh_touched(spark, store, raw, touched)
+        _refresh_touched(spark, published, raw, touched)
         new_mark = pending.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]
-        record = spark.createDataFrame([(store.version(), new_mark)], RUN_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{store.root}/{RUN_LOG}")
+        record = spark.createDataFrame([(published.version(), new_mark)], RUN_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{published.root}/{RUN_LOG}")
     return touched
 
 
-def _refresh_touched(spark: SparkSession, store: PublishedStore, raw: DataFrame, touched: DataFrame) -> None:
+def _refresh_touched(spark: SparkSession, published: PublishedStore, raw: DataFrame, touched: DataFrame) -> None:
     """Recompute the touched station-days and station-months from all current readings
     of the touched stations, and upsert them into both published tables together."""
     stations = touched.select("station_id").distinct()
     station_rows = join_small(raw, stations, "station_id", "left_semi")
-    partials = rollups.day_partials(cleaning.clean_readings(station_rows)).persist()
+    partials = store(rollups.day_partials(cleaning.clean_readings(station_rows)), "day-partials")
     days = touched.select(*DAILY_KEY)
     months = days.select("station_id", F.month("formatted_date").alias("month")).distinct()
     new_daily = rollups.daily_from_partials(partials).join(days, DAILY_KEY, "left_semi")
     new_monthly = rollups.monthly_from_partials(partials).join(months, MONTHLY_KEY, "left_semi")
-    daily = with_ordered_id(upsert(store.read(DAILY).drop("id"), new_daily, DAILY_KEY), DAILY_KEY)
-    monthly = with_ordered_id(upsert(store.read(MONTHLY).drop("id"), new_monthly, MONTHLY_KEY), MONTHLY_KEY)
-    store.publish({DAILY: daily, MONTHLY: monthly})
+    daily = with_ordered_id(upsert(published.read(DAILY).drop("id"), new_daily, DAILY_KEY), DAILY_KEY)
+    monthly = with_ordered_id(upsert(published.read(MONTHLY).drop("id"), new_monthly, MONTHLY_KEY), MONTHLY_KEY)
+    published.publish({DAILY: daily, MONTHLY: monthly})

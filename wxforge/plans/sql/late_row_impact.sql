@@ -1,5 +1,5 @@
 WITH t AS (
-    SELECT station_id, observed_at, CAST(observed_at AS DATE) AS formatted_date, summary, precip_type,
+    SELECT station_id, observed_at, CAST(observed_at AS DATE) AS formatted_date, r.formatted_date AS time_text, summary, precip_type,
         CASE WHEN NOT isnan(temperature_c) THEN temperature_c END AS temperature_c,
         CASE WHEN NOT isnan(apparent_temperature_c) THEN apparent_temperature_c END AS apparent_temperature_c,
         CASE WHEN NOT isnan(humidity) THEN humidity END AS humidity,

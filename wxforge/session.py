@@ -6,9 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wxforge import config
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,19 +54,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = config.BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with an aggregated ``small`` side, broadcasting it only when it is small.
+def store(df: DataFrame, purpose: str, output_dir: str | None = None) -> DataFrame:
+    """``df`` written as Parquet (to a fresh shared folder unless one is given) and read back.
+
+    Unlike cached data, a copy is never taken for the result of a later run over changed
+    input, and it survives lost executors.
+    """
+    path = output_dir or new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` with an aggregated side that is usually small.
 
-    ``small`` is materialised and counted first; above ``max_rows`` the join stays a
-    shuffle join, where adaptive execution splits skewed keys.
+    ``small`` is stored first, so Spark knows its size in bytes: it broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles, splitting skewed keys, above.
     """
-    small = small.persist()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(store(small, "join-side"), on, how)

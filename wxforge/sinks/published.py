@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-LOG_SCHEMA = "version long, table_name string, location string"
+LOG_SCHEMA = "version long, run string, table_name string, location string"
 
 
 class PublishedStore:
@@ -31,12 +31,14 @@ class PublishedStore:
     def _entries(self) -> list:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self.log)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        latest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
+        latest = log.agg(F.max(F.struct("version", "run"))).first()[0]
         if latest is None:
             return []
-        return log.where(F.col("version") == latest).collect()
+        return log.where((F.col("version") == latest["version"]) & (F.col("run") == latest["run"])).collect()
 
     def version(self) -> int:
         entries = self._entries()
@@ -53,10 +55,12 @@ class PublishedStore:
 
     # ------------------------------------------------------------------ writing
     def _commit(self, locations: Mapping[str, str]) -> int:
-        version = self.version() + 1
-        rows = [(version, name, loc) for name, loc in sorted(locations.items())]
+        """Appends one file to the log. A writer that dies before leaves nothing that counts,
+        and of two runs that commit the same version readers take one as a whole."""
+        version, run = self.version() + 1, uuid.uuid4().hex
+        rows = [(version, run, name, loc) for name, loc in sorted(locations.items())]
         record = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.log}/version={version:08d}")
+        record.coalesce(1).write.mode("append").json(self.log)
         return version
 
     def adopt(self, locations: Mapping[str, str]) -> int:

@@ -7,24 +7,31 @@ over everything available, then returns the final result table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wxforge import config
 from wxforge.functions import nan_to_null, observed_at, utc_date, wind_strength
 from wxforge.operators import rollups
 from wxforge.operators.ordering import with_ordered_id
 from wxforge.operators.sequence import with_previous
-from wxforge.session import new_work_dir
+from wxforge.session import new_work_dir, store
 from wxforge.sources import landed as src
-from wxforge.streaming.runner import changelog_writer, latest_by_key, run_available, table_stream
+from wxforge.streaming.runner import (
+    append_new,
+    changelog_writer,
+    latest_by_key,
+    run_available,
+    stored_days,
+    stored_once,
+    table_stream,
+)
 
 VALUES = [c for c in config.READING_COLUMNS if c != "formatted_date"]
+INSTANT_KEY = ["station_id", "observed_at"]
 
 
 def _readings(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -32,17 +39,21 @@ def _readings(spark: SparkSession, tables_dir: str, max_files: int | None) -> Da
     return s.withColumn("observed_at", observed_at("formatted_date"))
 
 
-def _start(df: DataFrame, mode: str, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(changelog_writer(out)).option(
-        "checkpointLocation", checkpoint
-    )
+def _start(
+    df: DataFrame, write: Callable[[DataFrame, int], None], work_dir: str, once: bool
+) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _paths(spark: SparkSession, purpose: str, work_dir: str | None) -> tuple[str, str]:
-    work = work_dir or new_work_dir(spark, purpose)
-    return f"{work}/result", f"{work}/checkpoint"
+def _start_once_each(
+    df: DataFrame, key: list[str], first_by: str | None, work_dir: str, once: bool
+) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(f"{work_dir}/result", batch, batch_id, key, first_by)
+
+    return _start(df, write, work_dir, once)
 
 
 # ------------------------------------------------------------------ daily means
@@ -55,31 +66,29 @@ def daily_weather_stream(
     """Daily means kept up to date as readings arrive. A reading counts when it arrives at
     most ``lateness_hours`` after the end of its UTC day; counted copies count once.
 
-    The event time is each reading's deadline (day end plus lateness). Deadlines of
-    arriving rows trail the newest deadline by at most a day plus the lateness, so a
-    watermark with that delay never drops a counted row and lets the de-duplication and
-    aggregation state of closed days go."""
+    Counted readings are stored once each, and every batch writes the days it touches anew
+    from them. No watermark is involved, so neither disorder nor a reading dated in the
+    future makes others drop out."""
     s = _readings(spark, tables_dir, max_files)
     day = utc_date("observed_at")
-    deadline = F.timestamp_seconds((F.unix_date(day) + 1) * 86400 + lateness_hours * 3600)
-    counted = (
-        s.where(F.col("observed_at").isNotNull())
-        .withColumn("formatted_date", day)
-        .withColumn("deadline", deadline)
-        .where(F.col("ingested_at") <= F.col("deadline"))
-        .select(
-            "station_id", "observed_at", "formatted_date", "deadline",
-            *[nan_to_null(c).alias(c) if c in config.MEASURE_COLUMNS else F.col(c) for c in VALUES],
-        )
-    )
-    once_each = counted.withWatermark("deadline", f"{lateness_hours + 25} hours").dropDuplicates(
-        ["station_id", "observed_at", "deadline", *VALUES]
-    )
-    days = once_each.groupBy("station_id", "formatted_date", "deadline").agg(
-        *rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings")
+    deadline = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400 + lateness_hours * 3600)
+    counted = s.where(F.col("observed_at").isNotNull() & (F.col("ingested_at") <= deadline)).select(
+        "station_id", "observed_at", F.col("formatted_date").alias("time_text"),
+        *[nan_to_null(c).alias(c) if c in config.MEASURE_COLUMNS else F.col(c) for c in VALUES],
     )
-    out, checkpoint = f"{work_dir}/result", f"{work_dir}/checkpoint"
-    return _start(days.drop("deadline"), "update", out, checkpoint, once)
+    changed = changelog_writer(f"{work_dir}/result")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(f"{work_dir}/readings", batch, batch_id, batch.columns)
+        touched = batch.select("station_id", day.alias("formatted_date")).distinct()
+        days = (
+            stored_days(batch.sparkSession, f"{work_dir}/readings", touched)
+            .groupBy("station_id", "formatted_date")
+            .agg(*rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings"))
+        )
+        changed(days, batch_id)
+
+    return _start(counted, write, work_dir, once)
 
 
 STREAM_DAILY_SCHEMA = (
@@ -108,38 +117,18 @@ def streaming_daily_weather(
 ALERT_SCHEMA = "station_id long, observed_at timestamp, wind_speed_kmh double, alert_at timestamp"
 
 
-def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arriving qualifying row of a station instant, once ever."""
-    rows = pd.concat(list(batches))
-    if state.exists:
-        return
-    first = rows.sort_values("ingested_at", kind="stable").iloc[:1]
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "station_id": first["station_id"].to_numpy(),
-            "observed_at": first["observed_at"].to_numpy(),
-            "wind_speed_kmh": first["wind_speed_kmh"].to_numpy(),
-            "alert_at": first["ingested_at"].to_numpy(),
-        }
-    )
-
-
 def wind_alerts_stream(
     spark: SparkSession, tables_dir: str, work_dir: str, threshold: float = config.WIND_WARNING_KMH,
     max_files: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """One alert per station instant whose reading reports wind above ``threshold``, from
-    the first qualifying row to arrive. Alerted instants stay in state, so later copies or
-    revisions, however late, never alert again."""
+    the first qualifying row to arrive. Later copies or revisions, however late, find the
+    stored alert and never alert again."""
     s = _readings(spark, tables_dir, max_files)
     qualifying = s.where(
         F.col("observed_at").isNotNull() & (nan_to_null("wind_speed_kmh") > F.lit(threshold))
-    ).select("station_id", "observed_at", "wind_speed_kmh", "ingested_at")
-    alerts = qualifying.groupBy("station_id", "observed_at").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(alerts, "append", f"{work_dir}/result", f"{work_dir}/checkpoint", once)
+    ).select("station_id", "observed_at", "wind_speed_kmh", F.col("ingested_at").alias("alert_at"))
+    return _start_once_each(qualifying, INSTANT_KEY, "alert_at", work_dir, once)
 
 
 def streaming_wind_alerts(
@@ -148,7 +137,7 @@ def streaming_wind_alerts(
     """High-wind alerts, each station instant alerted once; the final alert table."""
     work = work_dir or new_work_dir(spark, "streaming_alerts")
     run_available(lambda: wind_alerts_stream(spark, tables_dir, work, threshold))
-    return latest_by_key(spark, f"{work}/result", ["station_id", "observed_at"], ALERT_SCHEMA)
+    return stored_once(spark, f"{work}/result", ALERT_SCHEMA)
 
 
 # ------------------------------------------------------------------ de-duplication
@@ -159,36 +148,34 @@ DEDUP_SCHEMA = (
 )
 
 
+def _on_time(spark: SparkSession, tables_dir: str, lateness_days: int, max_files: int | None) -> DataFrame:
+    """Readings with a time that arrive at most ``lateness_days`` after it."""
+    limit = F.expr(f"INTERVAL {lateness_days} DAYS")
+    return _readings(spark, tables_dir, max_files).where(
+        F.col("observed_at").isNotNull() & (F.col("ingested_at") <= F.col("observed_at") + limit)
+    )
+
+
 def dedup_readings_stream(
     spark: SparkSession, tables_dir: str, work_dir: str, lateness_days: int = 7,
     max_files: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Each station instant once, from its earliest arrival; rows arriving more than
-    ``lateness_days`` after the observation are dropped. The watermark on observation
-    time keeps state only within the lateness limit."""
-    s = _readings(spark, tables_dir, max_files)
-    limit = F.expr(f"INTERVAL {lateness_days} DAYS")
-    counted = s.where(
-        F.col("observed_at").isNotNull() & (F.col("ingested_at") <= F.col("observed_at") + limit)
-    )
-    first = (
-        counted.withWatermark("observed_at", f"{lateness_days} days 1 hour")
-        .groupBy("station_id", "observed_at")
-        .agg(
-            F.min_by(
-                F.struct("temperature_c", "humidity", "wind_speed_kmh", "ingested_at"), "ingested_at"
-            ).alias("_first")
-        )
-        .select("station_id", "observed_at", "_first.*")
+    ``lateness_days`` after the observation are dropped, so a batch is compared only with
+    stored readings of the months within that limit."""
+    return _start_once_each(
+        _on_time(spark, tables_dir, lateness_days, max_files).select(
+            *INSTANT_KEY, "temperature_c", "humidity", "wind_speed_kmh", "ingested_at"
+        ),
+        INSTANT_KEY, "ingested_at", work_dir, once,
     )
-    return _start(first, "update", f"{work_dir}/result", f"{work_dir}/checkpoint", once)
 
 
 def streaming_dedup_readings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each station instant passed through once, the first version to arrive."""
     work = work_dir or new_work_dir(spark, "streaming_dedup")
     run_available(lambda: dedup_readings_stream(spark, tables_dir, work))
-    return latest_by_key(spark, f"{work}/result", ["station_id", "observed_at"], DEDUP_SCHEMA)
+    return stored_once(spark, f"{work}/result", DEDUP_SCHEMA)
 
 
 # ------------------------------------------------------------------ sessions
@@ -201,16 +188,9 @@ def instants_stream(
     max_files: int | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Distinct station instants of readings arriving within the lateness limit, each
-    appended once (state kept only within the limit)."""
-    s = _readings(spark, tables_dir, max_files)
-    limit = F.expr(f"INTERVAL {lateness_days} DAYS")
-    counted = s.where(
-        F.col("observed_at").isNotNull() & (F.col("ingested_at") <= F.col("observed_at") + limit)
-    ).select("station_id", "observed_at")
-    distinct = counted.withWatermark("observed_at", f"{lateness_days} days 1 hour").dropDuplicates(
-        ["station_id", "observed_at"]
-    )
-    return _start(distinct, "append", f"{work_dir}/result", f"{work_dir}/checkpoint", once)
+    stored once."""
+    instants = _on_time(spark, tables_dir, lateness_days, max_files).select(*INSTANT_KEY)
+    return _start_once_each(instants, INSTANT_KEY, None, work_dir, once)
 
 
 def sessions_of(instants: DataFrame, gap_hours: float = 3.0) -> DataFrame:
@@ -219,7 +199,7 @@ def sessions_of(instants: DataFrame, gap_hours: float = 3.0) -> DataFrame:
     Works as distributed sweeps (no per-station task): positions, the gap before each
     instant, then each session start paired with the end that follows it."""
     numbered = with_ordered_id(instants, ["station_id", "observed_at"], "pos")
-    prev = with_previous(numbered, ["station_id"], "observed_at", ["observed_at"]).persist()
+    prev = store(with_previous(numbered, ["station_id"], "observed_at", ["observed_at"]), "session-gaps")
     gap = (F.unix_micros("observed_at") - F.unix_micros("previous_observed_at")) / 3.6e9
     starts = prev.where(F.col("previous_observed_at").isNull() | (gap > gap_hours))
     last = instants.groupBy("station_id").agg(F.max("observed_at").alias("t"))
@@ -251,8 +231,7 @@ def streaming_station_sessions(spark: SparkSession, tables_dir: str, work_dir: s
     merges the two sessions around it."""
     work = work_dir or new_work_dir(spark, "streaming_sessions")
     run_available(lambda: instants_stream(spark, tables_dir, work))
-    instants = latest_by_key(spark, f"{work}/result", ["station_id", "observed_at"], INSTANT_SCHEMA)
-    return sessions_of(instants.select("station_id", "observed_at"))
+    return sessions_of(stored_once(spark, f"{work}/result", INSTANT_SCHEMA))
 
 
 # ------------------------------------------------------------------ arrival volume
@@ -270,20 +249,27 @@ def hourly_arrivals_stream(
     late = F.col("observed_at").isNotNull() & (
         F.unix_micros("ingested_at") - F.unix_micros("observed_at") > late_hours * 3_600_000_000
     )
-    counts = (
-        s.withWatermark("ingested_at", "1 hour")
-        .groupBy(F.window("ingested_at", "1 hour"), "station_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
-        .select(F.col("window.start").alias("window_start"), "station_id", "rows", "late_rows")
-    )
-    return _start(counts, "update", f"{work_dir}/result", f"{work_dir}/checkpoint", once)
+    arrived = s.select(F.window("ingested_at", "1 hour")["start"].alias("window_start"), "station_id", late.alias("late"))
+    changed = changelog_writer(f"{work_dir}/result")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start", "station_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")
+        )
+        changed(counts, batch_id)
+
+    return _start(arrived, write, work_dir, once)
 
 
 def streaming_hourly_arrivals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Arrival volume per station and UTC clock hour of arrival, with late arrivals."""
+    """Arrival volume per station and UTC clock hour of arrival, with late arrivals: the sum
+    of what each batch counted, whatever order files come in. A batch written twice counts
+    once."""
     work = work_dir or new_work_dir(spark, "streaming_arrivals")
     run_available(lambda: hourly_arrivals_stream(spark, tables_dir, work))
-    return latest_by_key(spark, f"{work}/result", ["window_start", "station_id"], ARRIVAL_SCHEMA)
+    key = ["window_start", "station_id"]
+    by_batch = stored_once(spark, f"{work}/result", ARRIVAL_SCHEMA + ", batch_id int").distinct()
+    return by_batch.groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
 
 
 # ------------------------------------------------------------------ file ingest

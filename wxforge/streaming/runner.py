@@ -10,12 +10,16 @@ last committed batch ended.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from wxforge.functions import utc_date
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table ``name`` of ``tables_dir`` read as a stream of its Parquet files; files
@@ -39,6 +43,65 @@ def changelog_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _log_if_any(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def append_new(
+    out_dir: str, batch: DataFrame, batch_id: int, key: Sequence[str], first_by: str | None = None
+) -> None:
+    """Append the rows of ``batch`` whose ``key`` isn't stored yet, each key once.
+
+    The stored rows are the memory of the stream, so it keeps no state, forgets nothing
+    however late or out of order rows come, and a replayed batch adds only what is missing.
+    Rows lie by month of ``observed_at`` and only the months of the batch are searched. Of
+    rows sharing a key the one with the least ``first_by`` stays.
+    """
+    spark = batch.sparkSession
+    values = [c for c in batch.columns if c not in key]
+    if values:
+        first = F.min_by(F.struct(*values), first_by) if first_by else F.any_value(F.struct(*values))
+        once = batch.groupBy(*key).agg(first.alias("_row")).select(*key, "_row.*")
+    else:
+        once = batch.select(*key).distinct()
+    once = once.withColumn("month", _month(utc_date("observed_at")))
+    log = _log_if_any(spark, out_dir)
+    if log is not None:
+        months = [r[0] for r in once.select("month").distinct().collect()]
+        seen = log.where(F.col("month").isin(months)).select(*[F.col(k).alias(f"_seen_{k}") for k in key])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in key])
+        once = once.join(seen, same, "left_anti")
+    once.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        "month", "batch_id"
+    ).parquet(out_dir)
+
+
+def stored_once(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The rows that ``append_new`` has stored."""
+    log = _log_if_any(spark, out_dir)
+    empty = spark.createDataFrame([], schema)
+    return empty if log is None else log.select(*empty.columns)
+
+
+def stored_days(spark: SparkSession, out_dir: str, days: DataFrame) -> DataFrame:
+    """The stored rows of some station-days (station_id, formatted_date)."""
+    months = [r[0] for r in days.select(_month(F.col("formatted_date"))).distinct().collect()]
+    log = _log_if_any(spark, out_dir)
+    if log is None:
+        log = spark.createDataFrame([], "station_id long, observed_at timestamp, month int")
+    rows = log.where(F.col("month").isin(months)).withColumn("formatted_date", utc_date("observed_at"))
+    return rows.join(days, ["station_id", "formatted_date"], "left_semi")
+
+
 def _snapshots_dir(out_dir: str) -> str:
     return out_dir.rstrip("/") + "_snapshots"
 
