@@ -24,7 +24,7 @@ from wxforge.operators.quantiles import exact_medians
 from wxforge.operators.sequence import with_previous
 from wxforge.operators.topk import top_k
 from wxforge.plans.core import clean_frame, readings, rollup_tables
-from wxforge.session import join_small, read_table
+from wxforge.session import join_small, read_table, store
 
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,6 +229,18 @@ def local_date_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_weather_local_offsets(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily table by each station's standard local date, for stations far from Greenwich.
+
+    The offset comes from the station register; summer time and the offsets written in the
+    readings don't matter. Stations that aren't registered count in UTC. Stores the table."""
+    offsets = _stations(spark, tables_dir).groupBy("station_id").agg(F.max("utc_offset_minutes").alias("_offset"))
+    clean = join_small(clean_frame(spark, tables_dir), offsets, "station_id", "left")
+    shift = F.coalesce("_offset", F.lit(0)).cast("long") * 60_000_000
+    local = F.timestamp_micros(F.unix_micros("observed_at") + shift)
+    return store(rollups.daily_table(clean.withColumn("utc_date", utc_date(local))), "daily-weather-local", output_dir)
+
+
 # ---------------------------------------------------------------- raw-data profiles
 
 
