@@ -21,6 +21,7 @@ TABLES = [
     "daily_published",
     "monthly_published",
     "etl_runs",
+    "run_files",
 ]
 
 

@@ -14,9 +14,15 @@ def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed readings and the quarantine, both written under ``output_dir``
-    (``readings`` and ``quarantine``); landed files are only read."""
-    lines = landed_lines(spark, tables_dir)
+    """Typed readings and the quarantine of the table ``landed_files``."""
+    return ingest_files(read_table(spark, tables_dir, "landed_files"), output_dir)
+
+
+def ingest_files(files: DataFrame, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed readings and the quarantine of ``files`` (path, content), both written under
+    ``output_dir`` (``readings`` and ``quarantine``); the files are only read."""
+    spark = files.sparkSession
+    lines = store(src.unpacked_lines(files), "landed-lines")
     parsed = store(src.parsed_lines(lines), "parsed-lines")
     out = output_dir or new_work_dir(spark, "ingest")
     src.good_readings(parsed).write.mode("errorifexists").parquet(f"{out}/readings")

@@ -19,9 +19,11 @@ from wxforge.operators import cleaning, quality, rollups
 from wxforge.operators.ordering import with_ordered_id
 from wxforge.operators.quantiles import exact_medians
 from wxforge.plans.core import readings, rollup_tables
-from wxforge.plans.landing import ingest
+from wxforge.plans.landing import ingest, ingest_files
+from wxforge.plans.quality import log_outliers
 from wxforge.sinks.csv import csv_line, write_sorted_csv
 from wxforge.sinks.published import PublishedStore
+from wxforge.sources.files import landed_files_from_folder
 from wxforge.session import join_small, new_work_dir, read_table, store, table_path
 
 DAILY = "daily_published"
@@ -52,11 +54,17 @@ def publish_if_valid(
     spark: SparkSession, store: PublishedStore, daily: DataFrame, monthly: DataFrame
 ) -> DataFrame:
     """Validate both tables, then replace both published tables only if no gate fails."""
-    report = quality.validation_report(daily, monthly).collect()
-    first = quality.first_failed_gate(report)
+    first = _publish_checked(store, daily, monthly)
+    return _outcome(spark, store, first is None, first)
+
+
+def _publish_checked(store: PublishedStore, daily: DataFrame, monthly: DataFrame) -> int | None:
+    """Logs outliers, then publishes both tables or returns the first failed check."""
+    log_outliers(*(t.withColumnRenamed("station_code", "station_id") for t in (daily, monthly)))
+    first = quality.first_failed_gate(quality.validation_report(daily, monthly).collect())
     if first is None:
         store.publish({DAILY: daily, MONTHLY: monthly})
-    return _outcome(spark, store, first is None, first)
+    return first
 
 
 def gated_publish(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -113,13 +121,46 @@ def landing_to_published(
     export them as CSV, validate, and publish both only if every gate passes."""
     published = open_store(spark, tables_dir, store_root)
     typed, _ = ingest(spark, tables_dir)
+    daily, monthly = _file_rollups(typed)
+    export(daily, monthly, export_dir or new_work_dir(spark, "export"))
+    return publish_if_valid(spark, published, daily, monthly)
+
+
+def _file_rollups(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily and monthly tables of readings from files, one series per station code."""
     series = ["station_code"]
     raw = typed.drop("observed_at", "source_path", "line_number")
     partials = store(rollups.day_partials(cleaning.clean_readings(raw, series), series), "day-partials")
     daily = rollups.with_daily_id(rollups.daily_from_partials(partials, series), series)
     monthly = rollups.with_monthly_id(rollups.monthly_from_partials(partials, series), series)
-    export(daily, monthly, export_dir or new_work_dir(spark, "export"))
-    return publish_if_valid(spark, published, daily, monthly)
+    return daily, monthly
+
+
+def folder_to_sql_tables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The whole job from a folder of CSV and ZIP files to the SQL tables ``daily_weather``
+    and ``monthly_weather``.
+
+    Both names are views of the published Parquet tables. They change together, and only
+    when every gate passes; a failed run leaves them as they were. Returns the daily table as
+    SQL reads it, with its month's mean temperature and precipitation type beside each day;
+    no rows as long as nothing has been published."""
+    typed, _ = ingest_files(landed_files_from_folder(spark, folder))
+    daily, monthly = _file_rollups(typed)
+    published = PublishedStore(spark, store_root or new_work_dir(spark, "published"))
+    names = {DAILY: "daily_weather", MONTHLY: "monthly_weather"}
+    if _publish_checked(published, daily, monthly) is None:
+        for table, location in published.locations().items():
+            spark.sql(f"CREATE OR REPLACE VIEW {names[table]} AS SELECT * FROM parquet.`{location}`")
+    if all(spark.catalog.tableExists(name) for name in names.values()):
+        daily, monthly = map(spark.table, names.values())
+    else:
+        daily, monthly = daily.limit(0), monthly.limit(0)
+    months = monthly.select(
+        "station_code", "month", F.col("avg_temperature_c").alias("month_avg_temperature_c"), "mode_precip_type"
+    )
+    return daily.withColumn("month", F.month("formatted_date")).join(months, ["station_code", "month"], "left").select(
+        *daily.columns, "month_avg_temperature_c", "mode_precip_type"
+    )
 
 
 def export(daily: DataFrame, monthly: DataFrame, out_dir: str) -> dict[str, str]:

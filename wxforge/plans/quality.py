@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wxforge.operators import quality
 from wxforge.plans.core import rollup_tables
 
 SAMPLE_SIZE = 5
+log = logging.getLogger(__name__)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +128,10 @@ def all_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outlier_samples(spark: SparkSession, tables_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """Per warning check: the first ``size`` outliers in report order and the full count,
     as the job logs them (the first in order, not the most extreme)."""
-    daily, monthly = rollup_tables(spark, tables_dir, ids=False)
+    return sample_outliers(*rollup_tables(spark, tables_dir, ids=False), size)
+
+
+def sample_outliers(daily: DataFrame, monthly: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     samples, totals = None, None
     for check, _, rows in _findings(daily, monthly):
         order = [F.col("_o1"), F.col("station_id"), F.col("_o2")]
@@ -139,3 +145,13 @@ def outlier_samples(spark: SparkSession, tables_dir: str, size: int = SAMPLE_SIZ
     return samples.join(F.broadcast(totals), "check_name").select(
         "check_name", "sample_rank", "station_id", "period", "value", "total_count"
     )
+
+
+def log_outliers(daily: DataFrame, monthly: DataFrame) -> None:
+    """Logs each warning check's number of outliers and the first few; never stops a run."""
+    found: dict[str, list] = {"daily_wind": [], "daily_seasonal": [], "monthly_seasonal": []}
+    for row in sample_outliers(daily, monthly).orderBy("check_name", "sample_rank").collect():
+        found[row.check_name].append(row)
+    for check, rows in found.items():
+        first = "; ".join(f"{r.station_id} {r.period} {r.value:.1f}" for r in rows)
+        log.log(logging.WARNING if rows else logging.INFO, "%s: %d outliers %s", check, rows[0].total_count if rows else 0, first)
