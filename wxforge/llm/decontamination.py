@@ -10,10 +10,12 @@ replaced by one and the same value in the document.
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm.common import stored, words
+from wxforge.llm.common import SPACES, WORD_GAP, stored
 from wxforge.session import read_table
 
 WINDOW = 8
@@ -32,41 +34,41 @@ UNITS = (
 ).split()
 
 _NAME_MARK = "\x01"
+#: Marks and signs. The plain list comes first because it settles most characters at once.
+_PUNCTUATION = rf"[[^{ascii_letters}{digits}\x01{SPACES}]&&[^\p{{L}}\p{{M}}\p{{N}}]]++"
 
 
-def template(text: Column) -> Column:
-    """Array of (word, value): template words and, behind placeholders, what they stand for.
+def _plain_words(text: Column) -> Column:
+    """Words in lower case without punctuation, names marked.
 
     A name is a capitalised word inside a sentence, so after a letter, digit or comma.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME_MARK)
-    plain = words(F.lower(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}\s\x01]++", "")))
+    named = F.regexp_replace(text, r" (?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", " " + _NAME_MARK)
+    plain = F.btrim(F.lower(F.regexp_replace(named, _PUNCTUATION, "")), F.lit(SPACES))
+    return F.array_remove(F.split(plain, WORD_GAP), "")
 
-    def slot(word: Column) -> Column:
-        first = F.ascii(word)
-        kind = (
-            F.when(first == 1, "<name>").when(first.between(48, 57), "<number>").when(word.isin(UNITS), "<unit>")
-        )
-        return F.struct(F.coalesce(kind, word).alias("word"), F.when(kind.isNotNull(), word).alias("value"))
 
-    return F.transform(plain, slot)
+def _placeholder(word: Column) -> Column:
+    """What stands for a number, name or unit in a template; null for other words. Only name
+    marks and digits sort before the colon."""
+    return F.when(word < ":", F.when(word < "0", "<name>").otherwise("<number>")).when(word.isin(UNITS), "<unit>")
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """Rows (key, at, hash): the hashed template windows of each text and where they start."""
-    hashes = F.transform(template(F.col("text")), lambda t: F.xxhash64(t["word"]))
-    last = F.size("hashes") - WINDOW + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return texts.select(key, hashes.alias("hashes")).select(
-        key, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))).alias("at", "hash")
-    )
+    hashes = F.transform(_plain_words(F.col("text")), lambda w: F.xxhash64(F.coalesce(_placeholder(w), w)))
+    hashed = texts.select(key, hashes.alias("hashes"))
+    for covered in (1, 2, 4):  # joining each hash with the one behind its words doubles what it covers
+        behind = F.slice("hashes", covered + 1, F.size("hashes"))
+        hashed = hashed.select(key, F.zip_with("hashes", behind, lambda a, b: F.xxhash64(a, b)).alias("hashes"))
+    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - WINDOW + 1, F.lit(0)))
+    return hashed.select(key, F.posexplode(whole).alias("at", "hash"))
 
 
 def _slots(texts: DataFrame, key: str) -> DataFrame:
     """Rows (key, at, value) of the values behind placeholders."""
-    return (
-        texts.select(key, F.posexplode(F.transform(template(F.col("text")), lambda t: t["value"])).alias("at", "value"))
-        .where("value IS NOT NULL")
+    return texts.select(key, F.posexplode(_plain_words(F.col("text"))).alias("at", "value")).where(
+        _placeholder(F.col("value")).isNotNull()
     )
 
 
