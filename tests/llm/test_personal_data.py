@@ -55,3 +55,25 @@ def test_contexts_find_identifiers(spark):
     got = sorted((r.doc_id or 0, r.spans) for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got[-3:] == [(100, "id:15:25"), (101, ""), (101, "")] and len(got) == 12
     assert personal_data(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
+
+
+def found(spark, texts):
+    rows = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    ids = {r.doc_id: [s.split(":")[1:] for s in r.spans.split(",") if s.startswith("id:")] for r in rows}
+    return [[text[int(a) : int(b)] for a, b in ids[i]] for i, text in enumerate(texts)]
+
+
+def test_unknown_identifiers_do_not_weaken_a_context(spark):
+    numbers = [f"QX-7712{i}-B" for i in range(9)]
+    texts = [f"Please reach me at user{i}@made-up.example today." for i in range(4)]
+    texts += [f"Please reach me at {n} today." for n in numbers]
+    # Each context is trusted only through the values of the one before it.
+    for step in ("badge of", "desk by", "locker for", "parking under"):
+        texts += [f"The {step} {n} is taken." for n in numbers[:3]] + [f"The {step} {step[:2]}-90{len(step)}{i}-C is free." for i in range(3)]
+        numbers = [f"{step[:2]}-90{len(step)}{i}-C" for i in range(3)]
+    # Order numbers of which some have a card's check digit by chance, and dates.
+    texts += [f"See order number {n} there." for n in ("4111111111111111", "5500005555555559", "4012888888881881")]
+    texts += [f"See order number {n} there." for n in ("4111111111111112", "4111111111111113", "2020-05-17", "AB-12345")]
+    got = found(spark, texts)
+    assert got[:4] == [[]] * 4 and got[-7:] == [[]] * 7
+    assert all(len(ids) == 1 for ids in got[4:-7]), got

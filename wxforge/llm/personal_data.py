@@ -2,10 +2,10 @@
 
 E-mail and IP addresses, payment cards and phone numbers have formats that can be checked.
 Other identifiers are recognised by what stands before them. The entities found by format
-are seeds: the two words before them form patterns, and a pattern that mostly precedes
-trusted values is trusted in turn, as are the values it precedes. Spark scores this graph
-of patterns and values in rounds. Whatever looks like an identifier and follows a trusted
-pattern is then marked as well.
+are seeds: the two words before them form patterns. A pattern is trusted if it precedes
+trusted values and hardly any value known to be something else; values nothing is known of
+don't count. What a trusted pattern precedes is trusted in turn, until no pattern is added.
+Whatever looks like an identifier and follows a trusted pattern is then marked as well.
 """
 
 from __future__ import annotations
@@ -28,9 +28,16 @@ FORMATS = {
 #: What may be an identifier of another kind: at least six characters with a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,30}[0-9])[A-Za-z0-9_-]{6,}+"
 
-ROUNDS = 3
+#: Values known to be something else if no format covers them: short numbers, card numbers
+#: with a wrong check digit, impossible addresses, dates, years, and words with a number.
+OTHERWISE = (
+    r"^(?:[0-9]{2,5}|[0-9](?:[\x20-]?[0-9]){12,18}|[0-9]++(?:\.[0-9]++){3}"
+    r"|(?:1[0-9]|20)[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}-[0-9]{1,2}-(?:1[0-9]|20)[0-9]{2}"
+    r"|(?:1[0-9]|20)[0-9]{2}-(?:1[0-9]|20)[0-9]{2}|[0-9]{1,4}(?:-[a-z]{2,})+|(?:[a-z]{2,}-)+[0-9]{1,2})$"
+)
+
 #: A pattern is trusted if it precedes so many different trusted values, and if they are
-#: this share of all different values it precedes.
+#: this share of all different values it precedes of which anything is known.
 LEAST_VALUES = 3
 LEAST_SHARE = 0.8
 
@@ -89,8 +96,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def base_spans(text: Column, kind: str) -> Column:
-    """The valid matches of one format, leftmost first and without overlaps."""
+def checked_spans(text: Column, kind: str) -> Column:
+    """The matches of one format, leftmost first and without overlaps, and whether each is
+    ``valid``."""
     found = located(text, FORMATS[kind])
     if kind == "card":  # the pattern may take one separator too many
         found = F.transform(
@@ -99,28 +107,35 @@ def base_spans(text: Column, kind: str) -> Column:
                 "end", s["start"] + F.length(F.rtrim(s["value"], F.lit(" -")))
             ),
         )
-    return F.filter(found, lambda s: _valid(kind, s["value"]))
+    return F.transform(found, lambda s: s.withField("valid", _valid(kind, s["value"])))
 
 
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """Contexts that mostly precede trusted values, from ``mentions`` (context, value, seed).
+    """Contexts that precede trusted values, from ``mentions`` (context, value, personal).
 
-    Seeds are trusted throughout, other values while a trusted context precedes them."""
+    ``personal`` is true for values found by format, which are trusted throughout, false for
+    those known to be something else, and null for all others: these say nothing about a
+    context until a trusted one precedes them. Trust only grows, so the search ends."""
     graph = stored(
-        mentions.where("context <> ''").groupBy("context", "value").agg(F.max("seed").alias("seed")), "pattern-graph"
+        mentions.where("context <> ''").groupBy("context", "value").agg(F.max("personal").alias("personal")),
+        "pattern-graph",
     )
-    trusted = graph.where("seed").select("value").distinct()
-    for _ in range(ROUNDS):
-        scored = graph.join(trusted.withColumn("trusted", F.lit(1)), "value", "left")
+    seeds = graph.where("personal").select("value")
+    trusted, n_patterns = seeds.distinct(), 0
+    while True:
+        scored = graph.join(trusted.withColumn("trusted", F.lit(True)), "value", "left")
         patterns = stored(
             scored.groupBy("context")
-            .agg(F.count("trusted").alias("n_trusted"), F.count(F.lit(1)).alias("n"))
-            .where((F.col("n_trusted") >= LEAST_VALUES) & (F.col("n_trusted") >= LEAST_SHARE * F.col("n")))
+            .agg(F.count("trusted").alias("n_trusted"), F.count(F.coalesce("trusted", "personal")).alias("n_known"))
+            .where((F.col("n_trusted") >= LEAST_VALUES) & (F.col("n_trusted") >= LEAST_SHARE * F.col("n_known")))
             .select("context"),
             "trusted-patterns",
         )
-        trusted = graph.where("seed").select("value").union(graph.join(patterns, "context").select("value")).distinct()
-    return patterns
+        n_before, n_patterns = n_patterns, patterns.count()
+        if n_patterns == n_before:
+            return patterns
+        followers = graph.where("personal IS NULL").join(patterns, "context").select("value")
+        trusted = seeds.union(followers).distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -135,17 +150,29 @@ def personal_data(docs: DataFrame) -> DataFrame:
         docs.select(
             "doc_id",
             F.xxhash64("doc_id", text).alias("row"),
-            *[base_spans(text, kind).alias(kind) for kind in FORMATS],
+            *[checked_spans(text, kind).alias(kind) for kind in FORMATS],
             located(text, IDENTIFIER).alias("other"),
         ),
         "personal-data",
+    ).select(
+        "doc_id",
+        "row",
+        *[F.filter(kind, lambda s: s["valid"]).alias(kind) for kind in FORMATS],
+        F.filter(F.concat(*FORMATS), lambda s: ~s["valid"]).alias("failed"),
+        "other",
     )
     base = F.concat(*FORMATS)
-    free = F.filter("other", lambda o: ~F.exists(base, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    mentions = found.where(F.size(base) + F.size("other") > 0)
-    seeds = mentions.select(F.explode(base).alias("m")).select("m.context", "m.value", F.lit(True).alias("seed"))
-    others = mentions.select("row", F.explode(free).alias("m")).select("row", "m.*")
-    patterns = trusted_patterns(seeds.union(others.select("context", "value", F.lit(False))))
+
+    def free(spans: str) -> Column:
+        return F.filter(spans, lambda o: ~F.exists(base, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
+
+    seeds = found.select(F.explode(base).alias("m")).select("m.context", "m.value", F.lit(True).alias("personal"))
+    others = found.select("row", F.explode(free("other")).alias("m")).select("row", "m.*")
+    failed = found.select(F.explode(free("failed")).alias("m")).select("m.context", "m.value")
+    unsure = others.select("context", "value").union(failed.where(F.col("value").rlike(OTHERWISE)))
+    patterns = trusted_patterns(
+        seeds.union(unsure.withColumn("personal", F.when(F.col("value").rlike(OTHERWISE), F.lit(False))))
+    )
     added = (
         others.join(patterns, "context")
         .groupBy("row")
