@@ -77,3 +77,14 @@ def test_unknown_identifiers_do_not_weaken_a_context(spark):
     got = found(spark, texts)
     assert got[:4] == [[]] * 4 and got[-7:] == [[]] * 7
     assert all(len(ids) == 1 for ids in got[4:-7]), got
+
+
+def test_listed_identifiers(spark):
+    texts = [f"Please reach me at user{i}@made-up.example today." for i in range(4)]
+    texts += [
+        "Please reach me at QX-77120-B, QX-77121-B and QX-77122-B today.",
+        "Please reach me at longer10@made-up.example, QX-77123-B today.",
+        "Of AB-123456 say: reach me at QX-77124-B",
+        "QX-77125-B at QX-77126-B",
+    ]
+    assert found(spark, texts)[4:] == [["QX-77120-B", "QX-77121-B", "QX-77122-B"], ["QX-77123-B"], ["QX-77124-B"], []]

@@ -36,6 +36,19 @@ OTHERWISE = (
     r"|(?:1[0-9]|20)[0-9]{2}-(?:1[0-9]|20)[0-9]{2}|[0-9]{1,4}(?:-[a-z]{2,})+|(?:[a-z]{2,}-)+[0-9]{1,2})$"
 )
 
+#: Stands for earlier values in the text before a match.
+MARK = "\x01"
+#: Earlier values of any kind, of which parts may be marks already.
+EARLIER = (
+    r"(?<![A-Za-z0-9._%+\x01-])[A-Za-z0-9._%+\x01-]++@[A-Za-z0-9\x01-]++(?:\.[A-Za-z0-9\x01-]++)++"
+    r"|(?<![0-9])[0-9]++(?:\.[0-9]++){3}|\+[0-9\x01][\x20().0-9\x01-]*[0-9\x01]|[0-9](?:[\x20-]?[0-9]){12,18}"
+    rf"|{IDENTIFIER}"
+)
+#: The earlier values of a list that goes on: nothing but separators follows each of them.
+LISTED = r"(?:\x01[\s,;/|&\"'()]*+(?:(?:and|or|und|oder|y|o|et|ou)\s++)?)++$"
+#: Characters looked at before a match, and those kept of them for the context.
+BEFORE, KEPT = 200, 60
+
 #: A pattern is trusted if it precedes so many different trusted values, and if they are
 #: this share of all different values it precedes of which anything is known.
 LEAST_VALUES = 3
@@ -46,7 +59,8 @@ SPAN = "array<struct<start:int,end:int,value:string,context:string>>"
 
 def located(text: Column, pattern: str) -> Column:
     """Matches of a pattern as (start, end, value, context): code points, end exclusive, and
-    the two words before the match. Positions follow from the pieces between matches."""
+    the two words before the match. Earlier values count as one word each, and values in a
+    list have the context of the first. Positions follow from the pieces between matches."""
     pieces = F.struct(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern).alias("gaps")
     )
@@ -56,12 +70,19 @@ def located(text: Column, pattern: str) -> Column:
             gap, value = F.element_at(pieces["gaps"], i), F.element_at(pieces["values"], i)
             start = done["at"] + F.char_length(gap)
             end = start + F.char_length(value)
-            context = F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
+            last = F.try_element_at(done["spans"], F.lit(-1))["context"]
+            before = F.concat(F.coalesce(F.concat(last, F.lit(MARK)), F.lit("")), F.substring(gap, -BEFORE, BEFORE))
+            before = F.regexp_replace(F.regexp_replace(before, EARLIER, MARK), LISTED, "")
+            context = F.substring(before, -KEPT, KEPT)
             span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), context.alias("context"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
         nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(pieces["values"])), nothing, add, lambda done: done["spans"])
+        found = F.aggregate(F.sequence(F.lit(1), F.size(pieces["values"])), nothing, add, lambda done: done["spans"])
+        return F.transform(
+            found,
+            lambda s: s.withField("context", F.lower(F.regexp_extract(s["context"], r"(\S+\s+\S+)\s*$", 1))),
+        )
 
     # Passing the pieces as a lambda's variable searches each text once, not once a match.
     found = F.element_at(F.transform(F.array(pieces), spans), 1)
