@@ -31,7 +31,7 @@ def test_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(10, 1), (11, 1), (13, 2)]
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1] + sorted(i for i, _, bad in DOCS if not bad)
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(i for i, _, bad in DOCS if not bad)
 
 
 def test_empty_tables(spark):

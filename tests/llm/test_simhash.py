@@ -77,3 +77,10 @@ def test_one_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, "X Y Z", None), (None, "lone text here", "q"), (7, None, "r")], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
     assert simhash(b"") == 0
+
+
+def test_unrelated_documents_with_null_or_repeated_ids_stay(spark):
+    texts = ["one lone text here", "quite another story", "the third of them all"]
+    docs = spark.createDataFrame([(i, t) for t in texts for i in (None, None)] + [(4, t + " " + t[::-1]) for t in texts], "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in without_near_duplicates(docs).collect())
+    assert kept == sorted([(0, t) for t in texts] + [(4, t + " " + t[::-1]) for t in texts])

@@ -44,6 +44,12 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def row_key() -> Column:
+    """A digest that tells documents apart where ids are null or repeated. Only rows with the
+    same id and text share it; null texts count as empty."""
+    return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))))
+
+
 def describe_texts(docs: DataFrame, describe: Callable[[list[bytes]], dict], schema: str) -> DataFrame:
     """Replaces ``text`` by columns that Python computes from it; other columns stay.
 

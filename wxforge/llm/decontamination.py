@@ -15,7 +15,7 @@ from string import ascii_letters, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm.common import SPACES, WORD_GAP, stored
+from wxforge.llm.common import SPACES, WORD_GAP, row_key, stored
 from wxforge.session import read_table
 
 WINDOW = 8
@@ -148,9 +148,11 @@ def _inconsistent(docs: DataFrame, questions: DataFrame, found: DataFrame) -> Da
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark question, with all columns."""
-    leaks = stored(benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct(), "leaking-documents")
-    return docs.join(leaks, F.col("doc_id") == F.col("_leaking"), "left_anti")
+    """The documents that contain no benchmark question, with all columns. Each text is
+    searched by itself, also where ids are null or repeated."""
+    searched = docs.select(row_key().alias("doc_id"), "text")
+    leaks = stored(benchmark_leaks(searched, benchmark).select(F.col("doc_id").alias("_leaking")).distinct(), "leaking-documents")
+    return docs.join(leaks, row_key() == F.col("_leaking"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

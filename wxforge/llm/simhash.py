@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm.common import describe_texts, stored
+from wxforge.llm.common import describe_texts, row_key, stored
 from wxforge.llm.components import connected_components
 from wxforge.session import read_table
 
@@ -148,23 +148,33 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     )
 
 
+def _printed(docs: DataFrame) -> DataFrame:
+    """The fingerprint of each text beside the other columns."""
+    return stored(
+        describe_texts(docs, lambda texts: {"fingerprint": list(map(simhash, texts))}, "fingerprint long"),
+        "fingerprints",
+    )
+
+
+def _rooted(distinct: DataFrame) -> DataFrame:
+    """Adds ``root``, one fingerprint of each component, to distinct fingerprints."""
+    roots = connected_components(fingerprint_links(distinct))
+    return distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        *distinct.columns, F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id that links
     of at most three differing bits can reach, the document's own included.
 
     Texts without words, null among them, have fingerprint 0 and link like any other. Rows
-    repeating an id are separate documents of one component. Ids that are null take part
-    but never name a component unless all its ids are null.
+    repeating an id are separate documents, each in the component of its own text. Ids that
+    are null take part but never name a component unless all its ids are null.
     """
-    printed = stored(
-        describe_texts(docs.select("doc_id", "text"), lambda texts: {"fingerprint": list(map(simhash, texts))}, "fingerprint long"),
-        "fingerprints",
-    )
+    printed = _printed(docs.select("doc_id", "text"))
     distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _rooted(distinct)
     named = stored(
         rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select(
             "fingerprint", "component_id"
@@ -177,10 +187,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all columns."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each component, the one with the smallest id, with all columns. Null
+    ids come last; documents whose ids are null or repeated are told apart by their texts."""
+    printed = _printed(docs.select("doc_id", row_key().alias("key"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    kept = stored(_rooted(distinct).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_kept")), "kept-documents")
+    keyed = docs.withColumn("_key", row_key())
+    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
