@@ -19,7 +19,7 @@ DOCS = [
     (15, FILLER * 30, False),
     (16, "", False),
     (17, None, False),
-    (18, "too short to tell", False),
+    (18, "too short to tell", True),
     (10, FILLER + ITEMS[0][1] + " " + FILLER, True),
 ]
 
@@ -28,7 +28,7 @@ def test_leaks(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t, _ in DOCS] + [(None, ITEMS[0][1], None)], "doc_id long, text string, item_id string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     leaks = benchmark_leaks(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(10, 1), (11, 1), (13, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(10, 1), (11, 1), (13, 2), (18, 3)]
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(i for i, _, bad in DOCS if not bad)
@@ -39,3 +39,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert benchmark_leaks(docs.limit(0), items).count() == 0
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def leaks(spark, items, docs):
+    frames = [spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string") for key, texts in (("doc_id", docs), ("item_id", items))]
+    return sorted((r.doc_id, r.item_id) for r in benchmark_leaks(*frames).collect())
+
+
+def test_questions_of_few_plain_words(spark):
+    items = ["12 7 19 26 33 40 47 54 61 68 what next", "What is 17 times 23?", "Say, Anna Boris Carla David Emil Frida Gustav Hanna Ida"]
+    docs = [FILLER + item + " " + FILLER for item in items]
+    docs += ["1 2 3 4 5 6 7 8 9 10 what next", "What is 18 times 23?", "Say, Otto Boris Carla Xaver Emil Frida Yusuf Hanna Ida"]
+    assert leaks(spark, items, docs) == [(0, 0), (1, 1), (2, 2)]

@@ -3,7 +3,8 @@
 A question stays the same question when its numbers, names and units change. Texts are
 therefore compared as templates: words in lower case without punctuation, in which numbers,
 names and units are placeholders. Windows of eight template words are hashed and joined with
-those of the benchmark. Where a document and a question match along a line, the values
+those of the benchmark, and so are the windows of the original words, which also find what
+says too little as a template. Where a document and a question match along a line, the values
 behind the placeholders must correspond: a value that occurs twice in the question has to be
 replaced by one and the same value in the document.
 """
@@ -21,7 +22,8 @@ from wxforge.session import read_table
 WINDOW = 8
 #: A leak covers this many words of a question, or all of a shorter one.
 LEAST_WORDS = 13
-#: Windows with fewer words beside placeholders say too little and are left out.
+#: Windows with fewer words beside placeholders say too little as templates; only their
+#: original words are looked for.
 LEAST_LITERALS = 4
 #: Benchmark windows sent to every task at most; a larger benchmark is joined by shuffle.
 BROADCAST_WINDOWS = 2_000_000
@@ -55,14 +57,37 @@ def _placeholder(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """Rows (key, at, hash): the hashed template windows of each text and where they start."""
-    hashes = F.transform(_plain_words(F.col("text")), lambda w: F.xxhash64(F.coalesce(_placeholder(w), w)))
-    hashed = texts.select(key, hashes.alias("hashes"))
+    """Rows (key, at, hash, exact): the hashed windows of each text and where they start, once
+    as templates and once, ``exact``, with the original words."""
+    words = _plain_words(F.col("text"))
+    hashed = texts.select(
+        key,
+        F.transform(words, lambda w: F.xxhash64(F.coalesce(_placeholder(w), w))).alias("template"),
+        F.transform(words, lambda w: F.xxhash64(F.ltrim(w, F.lit(_NAME_MARK)))).alias("original"),
+    )
+
+    def joined(hashes: str, covered: int) -> Column:
+        behind = F.slice(hashes, covered + 1, F.size(hashes))
+        return F.zip_with(hashes, behind, lambda a, b: F.xxhash64(a, b)).alias(hashes)
+
     for covered in (1, 2, 4):  # joining each hash with the one behind its words doubles what it covers
-        behind = F.slice("hashes", covered + 1, F.size("hashes"))
-        hashed = hashed.select(key, F.zip_with("hashes", behind, lambda a, b: F.xxhash64(a, b)).alias("hashes"))
-    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - WINDOW + 1, F.lit(0)))
-    return hashed.select(key, F.posexplode(whole).alias("at", "hash"))
+        hashed = hashed.select(key, joined("template", covered), joined("original", covered))
+    n = F.greatest(F.size("template") - WINDOW + 1, F.lit(0))
+    both = F.concat(F.slice("template", 1, n), F.slice("original", 1, n))
+    return hashed.select(key, n.alias("n"), F.posexplode(both).alias("place", "hash")).select(
+        key, (F.col("place") % F.col("n")).alias("at"), "hash", (F.col("place") >= F.col("n")).alias("exact")
+    )
+
+
+def _short_windows(texts: DataFrame, key: str, length: int) -> DataFrame:
+    """Rows (key, at, hash) of the windows of so many original words, for short questions."""
+    words = F.transform(_plain_words(F.col("text")), lambda w: F.ltrim(w, F.lit(_NAME_MARK)))
+    split = texts.select(key, words.alias("words")).where(F.size("words") >= length)
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.size("words") - length),
+        lambda i: F.xxhash64(F.lit(length), *[F.get("words", i + k) for k in range(length)]),
+    )
+    return split.select(key, F.posexplode(hashes).alias("at", "hash"))
 
 
 def _slots(texts: DataFrame, key: str) -> DataFrame:
@@ -77,33 +102,51 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows of the question found) and item_windows.
 
     A leak has at least the windows of ``LEAST_WORDS`` running words. Questions of under
-    eight words, null texts and rows without id match nothing. Repeated rows count once.
+    eight words are one window and found by their original words alone. Null texts, texts
+    without words and rows without id match nothing. Repeated rows count once.
     """
     questions = benchmark.select("item_id", "text").where("item_id IS NOT NULL")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    n_words = F.size(_plain_words(F.col("text")))
+    short = questions.where(n_words.between(1, WINDOW - 1))
+    poor = _literal_poor(questions).withColumn("poor", F.lit(True))
+    windows = _windows(questions, "item_id").join(poor, ["item_id", "at"], "left")
+    asked = windows.where("exact OR poor IS NULL").select("item_id", "at", "hash", "exact", F.isnull("poor").alias("telling"))
+    searched = _windows(texts, "doc_id").select("doc_id", "at", "hash")
+    for length in sorted(r[0] for r in short.select(n_words).distinct().collect()):
+        whole = _short_windows(short.where(n_words == length), "item_id", length)
+        asked = asked.union(whole.select("item_id", "at", "hash", F.lit(True), F.lit(False)))
+        searched = searched.union(_short_windows(texts, "doc_id", length))
+    # A window without placeholders has one hash for both; it then counts as exact.
     asked = stored(
-        _windows(questions, "item_id")
-        .join(_literal_poor(questions), ["item_id", "at"], "left_anti")
-        .distinct(),
+        asked.groupBy("item_id", "at", "hash").agg(F.max("exact").alias("exact"), F.max("telling").alias("telling")),
         "benchmark-windows",
     ).withColumnRenamed("at", "item_at")
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     found = stored(
-        _windows(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), "doc_id")
-        .join(asked, "hash")
-        .select("doc_id", "item_id", "at", "item_at")
-        .distinct(),
+        searched.join(asked, "hash")
+        .groupBy("doc_id", "item_id", "at", "item_at")
+        .agg(F.max("exact").alias("exact"), F.max("telling").alias("telling")),
         "benchmark-matches",
     ).withColumn("shift", F.col("at") - F.col("item_at"))
 
-    broken = _inconsistent(docs, questions, found)
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+    broken = _inconsistent(docs, questions, found).withColumn("broken", F.lit(True))
+    telling = F.countDistinct(F.when(F.col("telling"), F.col("item_at")))
+    sizes = asked.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("item_windows"), telling.alias("item_telling")
+    )
+    least = F.lit(LEAST_WORDS - WINDOW + 1)
     return (
-        found.join(broken, ["doc_id", "item_id", "shift"], "left_anti")
+        found.join(broken, ["doc_id", "item_id", "shift"], "left")
+        .where("broken IS NULL")
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_at").alias("n_windows"))
+        .agg(F.countDistinct("item_at").alias("n_windows"), telling.alias("n_telling"))
         .join(sizes, "item_id")
-        .where(F.col("n_windows") >= F.least(F.lit(LEAST_WORDS - WINDOW + 1), "item_windows"))
+        .where(
+            (F.col("n_windows") >= F.least(least, "item_windows"))
+            | ((F.col("n_telling") > 0) & (F.col("n_telling") >= F.least(least, "item_telling")))
+        )
         .select("doc_id", "item_id", "n_windows", "item_windows")
     )
 
