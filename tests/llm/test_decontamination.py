@@ -46,6 +46,13 @@ def leaks(spark, items, docs):
     return sorted((r.doc_id, r.item_id) for r in benchmark_leaks(*frames).collect())
 
 
+def test_equal_values_may_change_apart(spark):
+    bag = "There are {} red and {} blue balls in the bag and one of them is taken out at random"
+    long = "The baker {} sold bread before noon and more of it after noon, so how many loaves did {} sell on that day in total if none was left over"
+    docs = [bag.format(4, 5), long.format("Anna", "Carla"), long.format("Boris", "Boris")]
+    assert leaks(spark, [bag.format(3, 3), long.format("Anna", "Anna")], docs) == [(0, 0), (1, 1), (2, 1)]
+
+
 def test_questions_of_few_plain_words(spark):
     items = ["12 7 19 26 33 40 47 54 61 68 what next", "What is 17 times 23?", "Say, Anna Boris Carla David Emil Frida Gustav Hanna Ida"]
     docs = [FILLER + item + " " + FILLER for item in items]

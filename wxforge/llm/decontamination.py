@@ -4,9 +4,9 @@ A question stays the same question when its numbers, names and units change. Tex
 therefore compared as templates: words in lower case without punctuation, in which numbers,
 names and units are placeholders. Windows of eight template words are hashed and joined with
 those of the benchmark, and so are the windows of the original words, which also find what
-says too little as a template. Where a document and a question match along a line, the values
-behind the placeholders must correspond: a value that occurs twice in the question has to be
-replaced by one and the same value in the document.
+says too little as a template. Where a document and a question match along a line under
+other names, most occurrences of a repeated name must have the same replacement. Equal
+numbers and units may mean different things, so each may change by itself.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     least = F.lit(LEAST_WORDS - WINDOW + 1)
     return (
         found.join(broken, ["doc_id", "item_id", "shift"], "left")
-        .where("broken IS NULL")
+        .where("exact OR broken IS NULL")
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("item_at").alias("n_windows"), telling.alias("n_telling"))
         .join(sizes, "item_id")
@@ -166,27 +166,36 @@ def _literal_poor(questions: DataFrame) -> DataFrame:
 
 
 def _inconsistent(docs: DataFrame, questions: DataFrame, found: DataFrame) -> DataFrame:
-    """Matches along a line (doc_id, item_id, shift) in which one value of the question stands
-    for several values of the document."""
-    lines = found.groupBy("doc_id", "item_id", "shift").agg(
-        F.min("item_at").alias("from"), (F.max("item_at") + WINDOW - 1).alias("to")
+    """Matches along a line (doc_id, item_id, shift) in which at most half of the places of
+    repeated names have the most frequent replacement of their name."""
+    line = ["doc_id", "item_id", "shift"]
+    lines = (
+        found.groupBy(*line)
+        .agg(F.min("item_at").alias("from"), (F.max("item_at") + WINDOW - 1).alias("to"), F.min("exact").alias("exact"))
+        .where("NOT exact")
     )
-    asked = _slots(questions, "item_id").withColumnRenamed("at", "item_at").withColumnRenamed("value", "asked")
+    names = _slots(questions, "item_id").where(_placeholder(F.col("value")) == "<name>")
+    asked = names.withColumnRenamed("at", "item_at").withColumnRenamed("value", "asked")
     expected = stored(
         lines.join(asked, "item_id")
         .where(F.col("item_at").between(F.col("from"), F.col("to")))
-        .select("doc_id", "item_id", "shift", "asked", (F.col("item_at") + F.col("shift")).alias("at")),
+        .select(*line, "asked", (F.col("item_at") + F.col("shift")).alias("at")),
         "benchmark-slots",
     )
     concerned = docs.select("doc_id", "text").join(expected.select("doc_id").distinct(), "doc_id", "left_semi")
     return (
         _slots(concerned, "doc_id")
         .join(expected, ["doc_id", "at"])
-        .groupBy("doc_id", "item_id", "shift", "asked")
-        .agg(F.countDistinct("value").alias("values"))
-        .where(F.col("values") > 1)
-        .select("doc_id", "item_id", "shift")
         .distinct()
+        .groupBy(*line, "asked", "value")
+        .count()
+        .groupBy(*line, "asked")
+        .agg(F.max("count").alias("agreeing"), F.sum("count").alias("places"))
+        .where("places > 1")
+        .groupBy(*line)
+        .agg(F.sum("agreeing").alias("agreeing"), F.sum("places").alias("places"))
+        .where("2 * agreeing <= places")
+        .select(*line)
     )
 
 
