@@ -46,3 +46,9 @@ def test_removed_words(spark, monkeypatch, bucket_bytes):
 
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_of_one_id_are_dealt_over_buckets(spark):
+    docs = spark.range(4000).selectExpr("IF(id % 2 = 0, NULL, 7L) AS doc_id", "'same words' AS text")
+    sizes = [r["count"] for r in repeated_passages._dealt(docs, 20).groupBy("bucket").count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 300

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from wxforge.llm import token_files
 from wxforge.llm.token_files import PerfectHash, ShardFile, tokenized_documents, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -36,6 +37,16 @@ def test_repeated_and_null_ids(spark):
     assert tokenized_documents(docs.limit(0), FILE).count() == 0
 
 
+def test_rows_of_one_id_go_on_in_the_next_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "SHARD_TEXT_BYTES", 1000)
+    docs = spark.range(2000).selectExpr("IF(id < 1000, NULL, 7L) AS doc_id", "'a b c' AS text")
+    width = write_token_files(docs, FILE, str(tmp_path / "ids"))
+    sizes = [len(ShardFile(p.read_bytes(), width).keys) for p in (tmp_path / "ids").iterdir() if p.name.startswith("part")]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+    got = sorted((r.start, r.doc_id) for r in token_files.read_token_files(spark, str(tmp_path / "ids"), width).collect())
+    assert got == [(4 * i, None if i < 1000 else 7) for i in range(2000)]
+
+
 def test_keyed_access(spark, tmp_path):
     docs = spark.range(500).selectExpr("id * 3 AS doc_id", "concat('text ', id) AS text")
     width = write_token_files(docs, FILE, str(tmp_path / "ids"))

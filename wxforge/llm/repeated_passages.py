@@ -157,6 +157,16 @@ def _cleaned(docs: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
+def _dealt(docs: DataFrame, buckets: int) -> DataFrame:
+    """doc_id, text and bucket. The row's number takes part in the choice, so that rows whose
+    ids are null or repeated don't meet in one bucket."""
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "text",
+        F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(buckets)).alias("bucket"),
+    ).repartition(buckets, "bucket")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and ``kept``, the words that stay, joined by
     one space.
@@ -169,11 +179,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_TEXT_BYTES
     # Both uses below share one exchange, so each text is shuffled once.
-    dealt = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        "text",
-        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"),
-    ).repartition(buckets, "bucket")
+    dealt = _dealt(docs, buckets)
     answers = (
         dealt.groupBy("bucket")
         .applyInArrow(lambda t: _asked(t, buckets), "shard long, bucket long, hashes binary, ids binary, counts binary")

@@ -204,9 +204,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> int:
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(1 + size // SHARD_TEXT_BYTES, F.col("doc_id").asc_nulls_first())
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+        # The row's number lets the rows of one id go on in the next file.
+        .repartitionByRange(1 + size // SHARD_TEXT_BYTES, F.col("doc_id").asc_nulls_first(), "row")
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+        .select("doc_id", "text")
         .mapInArrow(run, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", chr(END_ID) + "\0" * (width - 1))
