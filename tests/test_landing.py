@@ -10,6 +10,7 @@ import re
 import zipfile
 
 import pandas as pd
+import pytest
 
 from tests.conftest import assert_same_rows, spark_rows
 from wxforge import config
@@ -181,6 +182,22 @@ def test_folder_source_reads_like_the_table(spark, tables_dir, tmp_path):
     assert_same_rows(spark_rows(quarantine), spark_rows(table_quarantine.select(*quarantine.columns)))
 
 
+@pytest.mark.parametrize("folder, uri", [("incoming", ""), ("landing", "file://"), ("new files (1)", ""), ("new files (1)", "file:")])
+def test_any_folder_keeps_stations_apart(spark, tmp_path, folder, uri):
+    from wxforge.sources import files as folder_source
+
+    # Made-up files: two stations at 10 and 20 degrees.
+    for station, celsius in (("WS-1", 10), ("WS 2", 20)):
+        (tmp_path / folder / station).mkdir(parents=True)
+        line = f"2006-04-01 00:00:00.000 +0000,Clear,rain,{celsius},0.5,0.5,10,180,10,0,1010,x"
+        (tmp_path / folder / station / "observations.csv").write_text(f"{HEADER}\n{line}\n")
+    for end in ("", "/"):
+        readings, _ = folder_source.read_observation_files(spark, f"{uri}{tmp_path}/{folder}{end}")
+        assert {tuple(r) for r in readings.select("station_code", "temperature_c", "source_path").collect()} == {
+            ("WS-1", 10.0, f"{folder}/WS-1/observations.csv"), ("WS 2", 20.0, f"{folder}/WS 2/observations.csv"),
+        }
+
+
 def test_damaged_archives_and_odd_lines(spark, tmp_path):
     # Made-up files: an archive damaged inside, many quotes, Java's number suffix, a blank
     # last line ending in CRLF, and an empty file.

@@ -42,7 +42,7 @@ def test_medians_scan_reads_only_needed_columns(spark):
 
 
 def test_resume_filter_is_pushed_to_the_scan(spark):
-    plan = _plan(publishing.resume_after_stop(spark, data_dir("sf0.001"), apply=False))
+    plan = _plan(publishing.pending_readings(core.readings(spark, data_dir("sf0.001")), 1_400_000_000_000_000))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(ingested_at", plan)
 
 

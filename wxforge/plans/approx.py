@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxforge import config
 from wxforge.functions import nan_to_null, observed_at, utc_date
 from wxforge.plans.core import clean_frame, readings
+from wxforge.session import store
 
 # percentile_approx's rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
+# Size of the quantile sketches; their rank error is below half a percent.
+SKETCH_SIZE = 800
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +93,40 @@ def sampled_readings(
     return sample_fraction(clean, fraction, seed, keys).select(
         "station_id", "observed_at", "temperature_c", "humidity", "wind_speed_kmh"
     )
+
+
+def daily_temperature_sketches(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One small quantile sketch of the clean temperatures per station and UTC date, stored.
+
+    Sketches merge without reading the readings again, so they answer for any period."""
+    sketch = F.kll_sketch_agg_double("temperature_c", SKETCH_SIZE).alias("sketch")
+    measured = clean_frame(spark, tables_dir).where(F.col("temperature_c").isNotNull())
+    return store(measured.groupBy("station_id", "utc_date").agg(sketch), "temperature-sketches", output_dir)
+
+
+def quantiles_of_periods(sketches: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
+    """Count and 10, 50 and 90 % quantiles of temperature per station for each period, a first
+    and a last UTC date, from stored daily ``sketches`` alone. Periods may overlap; each one's
+    answer is the same whatever others are asked for."""
+    asked = sketches.sparkSession.createDataFrame(sorted(set(periods)), "first_date date, last_date date")
+    merged = (
+        sketches.join(F.broadcast(asked), F.col("utc_date").between(F.col("first_date"), F.col("last_date")))
+        .groupBy("first_date", "last_date", "station_id")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    )
+    return merged.select(
+        "first_date",
+        "last_date",
+        "station_id",
+        F.kll_sketch_get_n_double("sketch").alias("values"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100)).alias(f"p{q}_temperature_c") for q in (10, 50, 90)],
+    )
+
+
+def any_period_quantiles(
+    spark: SparkSession, tables_dir: str, periods: Sequence[tuple[date, date]] | None = None
+) -> DataFrame:
+    """Temperature quantiles per station for each year from 2006 to 2016 and for all of them,
+    or for the given periods. The rank error is below 1 % of a period's values."""
+    years = [(date(y, 1, 1), date(y, 12, 31)) for y in range(2006, 2017)]
+    return quantiles_of_periods(daily_temperature_sketches(spark, tables_dir), periods or [*years, (years[0][0], years[-1][1])])

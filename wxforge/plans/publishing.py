@@ -8,6 +8,7 @@ shared folder that starts from the earlier tables in ``tables_dir`` (read in pla
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -319,6 +320,11 @@ def _last_successful_mark(spark: SparkSession, tables_dir: str, store: Published
     return marks.agg(F.max("m")).collect()[0][0]
 
 
+def pending_readings(raw: DataFrame, mark: int | None) -> DataFrame:
+    """Readings that arrived after a high-water mark in epoch microseconds; all without one."""
+    return raw if mark is None else raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
+
+
 def resume_after_stop(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, apply: bool = True
 ) -> DataFrame:
@@ -327,40 +333,45 @@ def resume_after_stop(
     The restart point is the latest high-water mark of a successful run; runs left
     running or failed never move it. Readings that arrived after it touch some
     station-days: with ``apply`` those days (and their station-months) are recomputed
-    into the published tables, and only after that publish commits is a run recorded
-    with the new high-water mark, so a crash before the record leaves the same restart
-    point. Returns the touched station-days with their pending row counts."""
+    into the published tables if they pass every gate, and only after that publish commits
+    is a run recorded with the new high-water mark. After a crash or a failed gate the
+    restart point is the same, and so are the published tables.
+    Returns the touched station-days with their pending row counts."""
     published = open_store(spark, tables_dir, store_root)
     mark = _last_successful_mark(spark, tables_dir, published)
     raw = readings(spark, tables_dir)
-    mark_col = F.timestamp_micros(F.lit(mark)) if mark is not None else F.lit(None).cast("timestamp")
-    pending = raw.where(F.col("ingested_at") > mark_col) if mark is not None else raw
+    pending = pending_readings(raw, mark)
     ts = observed_at("formatted_date")
     touched = store(
         pending.where(ts.isNotNull())
         .groupBy("station_id", utc_date(ts).alias("formatted_date"))
         .agg(F.count(F.lit(1)).alias("new_rows"))
-        .withColumn("resume_from", mark_col),
+        .withColumn("resume_from", F.timestamp_micros(F.lit(mark).cast("long"))),
         "touched-days",
     )
-    if apply and touched.limit(1).count() > 0:
-        _refresh_touched(spark, published, raw, touched)
+    if apply and not touched.isEmpty() and _refresh_touched(spark, published, raw, touched):
         new_mark = pending.agg(F.max(F.unix_micros("ingested_at"))).collect()[0][0]
         record = spark.createDataFrame([(published.version(), new_mark)], RUN_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{published.root}/{RUN_LOG}")
     return touched
 
 
-def _refresh_touched(spark: SparkSession, published: PublishedStore, raw: DataFrame, touched: DataFrame) -> None:
+def _refresh_touched(spark: SparkSession, published: PublishedStore, raw: DataFrame, touched: DataFrame) -> bool:
     """Recompute the touched station-days and station-months from all current readings
-    of the touched stations, and upsert them into both published tables together."""
+    of the touched stations, and upsert them into both published tables together. False,
+    and no change, if a recomputed row fails an error check."""
     stations = touched.select("station_id").distinct()
     station_rows = join_small(raw, stations, "station_id", "left_semi")
     partials = store(rollups.day_partials(cleaning.clean_readings(station_rows)), "day-partials")
     days = touched.select(*DAILY_KEY)
     months = days.select("station_id", F.month("formatted_date").alias("month")).distinct()
-    new_daily = rollups.daily_from_partials(partials).join(days, DAILY_KEY, "left_semi")
-    new_monthly = rollups.monthly_from_partials(partials).join(months, MONTHLY_KEY, "left_semi")
+    new_daily = store(rollups.daily_from_partials(partials).join(days, DAILY_KEY, "left_semi"), "touched-daily")
+    new_monthly = store(rollups.monthly_from_partials(partials).join(months, MONTHLY_KEY, "left_semi"), "touched-monthly")
+    failed = quality.first_failed_gate(quality.validation_report(new_daily, new_monthly).collect())
+    if failed is not None:
+        logging.getLogger(__name__).error("check %s fails on recomputed rows; nothing is published", failed)
+        return False
     daily = with_ordered_id(upsert(published.read(DAILY).drop("id"), new_daily, DAILY_KEY), DAILY_KEY)
     monthly = with_ordered_id(upsert(published.read(MONTHLY).drop("id"), new_monthly, MONTHLY_KEY), MONTHLY_KEY)
     published.publish({DAILY: daily, MONTHLY: monthly})
+    return True

@@ -24,12 +24,6 @@ def csv_line(df: DataFrame) -> Column:
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
-    """One headed CSV file of ``df`` in ``order``: a distributed sort, then a single
-    writer that streams the sorted partitions in sequence."""
-    (
-        df.orderBy(*order)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )
+    """``df`` in ``order`` as CSV under ``path``. Tasks write parts of the sorted table side by
+    side, each a file with a header; their names are in order. A small table is one file."""
+    df.orderBy(*order).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
