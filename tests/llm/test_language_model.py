@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wxforge.llm.language_model import gather_counts, learn_weights, packed, text_scores, unpacked
+from wxforge.llm.common import packed, unpacked
+from wxforge.llm.language_model import gather_counts, learn_weights, text_scores
 
 SCHEMA = "doc_id long, text string, score string"
 

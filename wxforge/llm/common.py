@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,14 @@ BLOCK_ROWS = 256
 SPACES = " \t\n\x0b\f\r"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet in the shared folder and read again.
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """``df`` written as Parquet, with these writer options, in the shared folder and read again.
 
     Later steps start from files that survive lost executors, nothing is computed twice,
     and Spark knows the table's true size, so it broadcasts it only below its own limit.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -88,3 +89,18 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
         .limit(limit)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned integers in as many bytes each as the largest needs, all first bytes first."""
+    values = values.astype("<u8")
+    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(block: bytes) -> np.ndarray:
+    width = block[0]
+    planes = np.frombuffer(block, dtype=np.uint8, offset=1).reshape(width, -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    values[:, :width] = planes.T
+    return values.reshape(-1).view("<u8").astype(np.int64)

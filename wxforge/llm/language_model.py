@@ -7,10 +7,10 @@ and each bucket has weights of its own. The weights are learned by expectation-m
 on a tenth of the training texts, against counts from which this tenth has been deleted.
 
 Counts of all words and pairs take far more room than one machine has. Texts are dealt into
-blocks. A block asks for the counts of its words and pairs, by 63-bit hashes in order, at
+blocks. A block asks for the counts of its words and pairs, by 56-bit hashes in order, at
 shards that each keep a range of the hashes; a shard adds up what all blocks have counted and
 answers them in the same order. So a word pair crosses the network once for each block that
-has it, in about six bytes, and a frequent one weighs no more than a rare one.
+has it, in about five bytes, and a frequent one weighs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.llm.common import stored
+from wxforge.llm.common import packed, stored, unpacked
 from wxforge.session import read_table
 
 BLOCK_TEXT_BYTES = 8 << 20
@@ -45,21 +45,6 @@ COUNTS = (
 )
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Unsigned integers in as many bytes each as the largest needs, all first bytes first."""
-    values = values.astype("<u8")
-    width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def unpacked(block: bytes) -> np.ndarray:
-    width = block[0]
-    planes = np.frombuffer(block, dtype=np.uint8, offset=1).reshape(width, -1)
-    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    values[:, :width] = planes.T
-    return values.reshape(-1).view("<u8").astype(np.int64)
-
-
 class Block:
     """Some texts as words and pairs, each by its place in the sorted ``keys``."""
 
@@ -77,8 +62,8 @@ class Block:
         follows = (follows ^ (follows >> _U(32))) * _U(0xD6E8FEB86659FD93)
         pairs, pair = np.unique(follows ^ (follows >> _U(32)), return_inverse=True)
 
-        # Words have odd keys and pairs even ones.
-        keys = np.concatenate([hashed | _U(1), pairs & ~_U(1)])
+        # Words have odd keys and pairs even ones, of 56 bits.
+        keys = np.concatenate([hashed | _U(1 << 8), pairs & ~_U(1 << 8)]) >> _U(8)
         order = np.argsort(keys, kind="stable")
         place = np.empty(len(keys), dtype=np.int64)
         place[order] = np.arange(len(keys))
@@ -103,7 +88,7 @@ def _asked(shards: int):
     def run(table: pa.Table) -> pa.Table:
         block = _block(table)
         counted, deleted = block.counts((COUNTED, DELETED)), block.counts((DELETED,))
-        shard = ((block.keys >> _U(32)) * _U(shards) >> _U(32)).astype(np.int64)
+        shard = ((block.keys >> _U(24)) * _U(shards) >> _U(32)).astype(np.int64)
         cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
         steps = np.diff(block.keys, prepend=_U(0))
         rows = list(zip(cuts[:-1], cuts[1:]))
@@ -281,7 +266,7 @@ def text_scores(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_TEXT_B
     Null texts are empty and consist of an end. Where ``trains`` is null, texts are learned
     from. Repeated rows count as often as they occur. An empty table gives an empty result.
     """
-    counts = stored(gather_counts(docs, trains, block_bytes), "text-counts")
+    counts = stored(gather_counts(docs, trains, block_bytes), "text-counts", compression="zstd")
     weights = learn_weights(counts)
     spread = float(np.log10(weights.tokens + 0.1 * (weights.types + 1)))
 

@@ -14,9 +14,9 @@ a lost task leaves nothing behind: a document is a "line" and the end id is the
 from __future__ import annotations
 
 import io
+import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +33,10 @@ END_ID = 1
 SHARD_TEXT_BYTES = 16 << 20
 #: Words that a Python worker remembers before it forgets those it hasn't met for as long.
 REMEMBERED_WORDS = 300_000
-#: Words encoded at once; the tokenizer's answers take far more memory than the ids.
-BLOCK_WORDS = 4_096
+#: New words that go to the tokenizer as one text, and such texts in one call.
+JOINED_WORDS, JOINED_TEXTS = 512, 8
+#: Closing marks that are tokens apart from a letter before them.
+MARKS = b".,;:!?"
 #: The key of documents whose id is null.
 NULL_KEY = -(1 << 63)
 
@@ -136,8 +138,10 @@ class ShardFile:
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    For tokenizers that never join text across ASCII white space, as those with word ends,
-    this gives the ids of the whole text at a fraction of the time.
+    For tokenizers that ignore case and never join text across ASCII white space or between a
+    letter and a closing mark, as lower-case ones with word ends, this gives the ids of the
+    whole text at a fraction of the time. New words of letters alone are encoded many at a
+    time and told apart by the ids that end a word.
     """
 
     def __init__(self, tokenizer_json: str, width: int):
@@ -145,24 +149,63 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.code = {2: "H", 4: "I"}[width]
+        self.width, self.type = width, f"<u{width}"
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix") or "</w>"
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {b"": b""}
+
+    def _each(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(f.ids, dtype=self.type) for f in found]
+
+    def _encode_letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word, which consists of letters."""
+        texts = [b" ".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        for i in range(0, len(texts), JOINED_TEXTS):
+            for ids in self._each(texts[i : i + JOINED_TEXTS]):
+                block, start = ids.tobytes(), 0
+                for end in ((np.flatnonzero(self.ends_word[ids]) + 1) * self.width).tolist():
+                    yield block[start:end]
+                    start = end
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Adds new words. Those that differ in closing marks alone, or in case, are encoded once."""
+        letters, other = {}, []
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha():  # of ASCII letters
+                letters[word] = core.lower()
+            elif not word.isascii() and core.decode().lower().isalpha():
+                letters[word] = core
+            else:
+                other.append(word)
+        new = list(set(letters.values()).difference(self.known))
+        ids = dict(zip(new, self._encode_letters(new), strict=True))
+        marks, known = self.marks, self.known
+        for word, core in letters.items():
+            tail = word[len(core) :]
+            if tail not in marks:
+                marks[tail] = self._each([tail])[0].tobytes()
+            known[word] = (ids.get(core) or known[core]) + marks[tail]
+        for i in range(0, len(other), JOINED_WORDS):
+            block = other[i : i + JOINED_WORDS]
+            known.update(zip(block, (x.tobytes() for x in self._each(block))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.earlier = {}, self.known
+            self.known, self.earlier, self.marks = {}, self.known, {b"": b""}
         new = []
         for word in {w for words in split for w in words}.difference(self.known):
             if word in self.earlier:
                 self.known[word] = self.earlier.pop(word)
             else:
                 new.append(word)
-        for start in range(0, len(new), BLOCK_WORDS):
-            block = new[start : start + BLOCK_WORDS]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
-            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(block, found))
+        if new:
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
