@@ -16,6 +16,7 @@ JOBS = [
     "streaming_wind_alerts",
     "streaming_station_sessions",
     "streaming_hourly_arrivals",
+    "silent_station_alerts",
 ]
 
 
@@ -48,6 +49,7 @@ def _split_by_arrival(spark, tables_dir, tmp_path, parts=3):
     ("streaming_dedup_readings", jobs.dedup_readings_stream),
     ("streaming_wind_alerts", jobs.wind_alerts_stream),
     ("streaming_hourly_arrivals", jobs.hourly_arrivals_stream),
+    ("silent_station_alerts", jobs.silent_stations_stream),
 ])
 def test_restart_after_stop_gives_same_final_table(spark, tables_dir, tmp_path, name, stream):
     chunks = _split_by_arrival(spark, tables_dir, tmp_path)
@@ -93,16 +95,38 @@ def test_file_ingest_stream_equals_batch_ingest(spark, tables_dir, tmp_path):
     )
 
 
-def test_compaction_keeps_the_final_table(spark, tables_dir, tmp_path):
-    chunks = _split_by_arrival(spark, tables_dir, tmp_path)
-    source = tmp_path / "source"
-    table = source / "weather_hourly.parquet"
-    work = str(tmp_path / "work")
-    key = ["station_id", "formatted_date"]
-    for i, chunk in enumerate(chunks):
-        chunk.coalesce(1).write.mode("append").parquet(str(table))
-        jobs.daily_weather_stream(spark, str(source), work).awaitTermination()
-        if i == 1:
-            assert runner.compact(spark, f"{work}/result", key, jobs.STREAM_DAILY_SCHEMA) >= 0
-    result = jobs.streaming_daily_weather(spark, str(source), work)
-    _compare("streaming_daily_weather", spark_rows(result), tables_dir)
+def test_silence_is_alerted_once_while_it_lasts(spark, tmp_path):
+    # Made-up readings: station 1 stops at 03:00, station 2 goes on, station 1 returns.
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    schema = ", ".join(["station_id long", "formatted_date string", "ingested_at timestamp"])
+
+    def arrive(rows):
+        sent = [(i, f"2020-05-{d:02d} {h:02d}:00:00 +0000", f"2020-05-{d:02d}T{h:02d}:05:00Z") for i, d, h in rows]
+        frame = spark.createDataFrame(sent, "station_id long, formatted_date string, t string")
+        frame.withColumn("ingested_at", F.col("t").cast("timestamp")).select(
+            *[c.split()[0] for c in schema.split(", ")]
+        ).coalesce(1).write.mode("append").parquet(f"{source}/weather_hourly.parquet")
+        jobs.silent_stations_stream(spark, source, work).awaitTermination()
+        log = spark.read.parquet(f"{work}/result")
+        return [
+            (r.station_id, r.silent, r.resumed, r.new)
+            for r in log.select(
+                "station_id", (F.unix_seconds("silent_since") % 86400 / 3600).cast("int").alias("silent"),
+                (F.unix_seconds("resumed_at") % 86400 / 3600).cast("int").alias("resumed"), "new", "batch_id",
+            ).orderBy("batch_id", "station_id").collect()
+        ]
+
+    assert arrive([(1, 1, 3), (2, 1, 3), (2, 1, 8)]) == []
+    assert arrive([(2, 1, 10)]) == [(1, 3, None, True)]
+    assert arrive([(2, 1, 12)]) == [(1, 3, None, True)]
+    assert arrive([(2, 1, 13), (1, 1, 14)]) == [(1, 3, None, True), (1, 3, 14, False)]
+    final = jobs.silent_station_alerts(spark, source, work).collect()
+    assert len(final) == 1 and final[0].resumed_at is not None
+
+
+def test_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
+    path = str(tmp_path / "batch_id=0")
+    rows = spark.range(5).withColumn("t", F.when(F.col("id") > 2, F.col("id")))
+    runner.write_once(rows.where("id < 4"), path)
+    runner.write_once(rows, path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]

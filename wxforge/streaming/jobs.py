@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +28,7 @@ from wxforge.streaming.runner import (
     stored_days,
     stored_once,
     table_stream,
+    write_once,
 )
 
 VALUES = [c for c in config.READING_COLUMNS if c != "formatted_date"]
@@ -272,6 +273,80 @@ def streaming_hourly_arrivals(spark: SparkSession, tables_dir: str, work_dir: st
     return by_batch.groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
 
 
+# ------------------------------------------------------------------ silent stations
+
+SILENCE_STATE = "station_id long, heard_us long, alerted boolean, clock_us long"
+SILENCE_SCHEMA = "station_id long, silent_since timestamp, alert_at timestamp, resumed_at timestamp"
+
+
+def silent_stations_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str, silence_hours: int = 6,
+    max_files: int | None = None, once: bool = True,
+) -> StreamingQuery:
+    """One alert per silence of more than ``silence_hours`` without a current reading, and
+    a second row when the station reports again.
+
+    Readings delivered later than that after their observation are no sign of life. The
+    latest arrival from any station is the clock, so an alert comes while its station is still
+    silent. Batches must come in order of arrival time; within one, order doesn't matter.
+    Each batch starts from the one before it: when each station was last heard, in
+    ``state/batch_id=<n>``. Older ones aren't read again. New alerts have ``new`` set in
+    ``result``, each exactly once, also when a stopped batch is repeated."""
+    limit = silence_hours * 3_600_000_000
+    sent = F.unix_micros("ingested_at")
+    arrived = _readings(spark, tables_dir, max_files).select(
+        "station_id", sent.alias("at"), (sent - F.unix_micros("observed_at") <= limit).alias("alive")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            before = session.read.schema(SILENCE_STATE).parquet(f"{work_dir}/state/batch_id={batch_id - 1}")
+        else:
+            before = session.createDataFrame([], SILENCE_STATE)
+        clock = batch.select("at").union(before.select("clock_us")).agg(F.max("at")).first()[0]
+        # No silence fits between two signs of life in one slot as long as the limit, so the
+        # first and last of each slot tell all, however many readings a station sends.
+        slots = (
+            batch.where("alive")
+            .groupBy("station_id", F.floor(F.col("at") / limit).alias("slot"))
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        )
+        known = before.select("station_id", F.col("heard_us").alias("first"), F.col("heard_us").alias("last"), "alerted")
+        fresh = slots.join(before.select("station_id", "heard_us"), "station_id", "left").where(
+            F.col("heard_us").isNull() | (F.col("last") > F.col("heard_us"))
+        ).select("station_id", F.greatest("first", "heard_us").alias("first"), "last", F.lit(False).alias("alerted"))
+        following = F.lead("first").over(Window.partitionBy("station_id").orderBy("first", "last"))
+        heard = known.union(fresh).withColumn("next", following)
+        silent = F.col("alerted") | (F.coalesce("next", F.lit(clock)) - F.col("last") > limit)
+        heard = store(heard.withColumn("silent", silent), "silences")
+        alerts = heard.where("silent AND (NOT alerted OR next IS NOT NULL)").select(
+            "station_id",
+            F.timestamp_micros("last").alias("silent_since"),
+            F.timestamp_micros(F.col("last") + limit).alias("alert_at"),
+            F.timestamp_micros("next").alias("resumed_at"),
+            (~F.col("alerted")).alias("new"),
+        )
+        write_once(alerts, f"{work_dir}/result/batch_id={batch_id}")
+        state = heard.where("next IS NULL").select(
+            "station_id", F.col("last").alias("heard_us"), F.col("silent").alias("alerted"), F.lit(clock).alias("clock_us")
+        )
+        write_once(state, f"{work_dir}/state/batch_id={batch_id}")
+
+    return _start(arrived, write, work_dir, once)
+
+
+def silent_station_alerts(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, silence_hours: int = 6
+) -> DataFrame:
+    """Silences of stations, each with the time of its alert and of the next sign of life."""
+    work = work_dir or new_work_dir(spark, "streaming_silences")
+    run_available(lambda: silent_stations_stream(spark, tables_dir, work, silence_hours))
+    return stored_once(spark, f"{work}/result", SILENCE_SCHEMA).groupBy("station_id", "silent_since", "alert_at").agg(
+        F.max("resumed_at").alias("resumed_at")
+    )
+
+
 # ------------------------------------------------------------------ file ingest
 
 

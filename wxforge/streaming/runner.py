@@ -52,6 +52,13 @@ def _log_if_any(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return None
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Store a batch's distinct rows in its own folder, but for those that a stopped try at
+    the same batch left there."""
+    left = _log_if_any(rows.sparkSession, path)
+    (rows if left is None else rows.subtract(left)).write.mode("append").parquet(path)
+
+
 def _month(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
@@ -102,55 +109,16 @@ def stored_days(spark: SparkSession, out_dir: str, days: DataFrame) -> DataFrame
     return rows.join(days, ["station_id", "formatted_date"], "left_semi")
 
 
-def _snapshots_dir(out_dir: str) -> str:
-    return out_dir.rstrip("/") + "_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, out_dir: str):
-    """(rows with batch_id, batch id it covers) of the newest snapshot, or (None, -1)."""
-    try:
-        snaps = spark.read.parquet(_snapshots_dir(out_dir))
-    except AnalysisException:
-        return None, -1
-    upto = snaps.agg(F.max("upto")).collect()[0][0]
-    if upto is None:
-        return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
-
-
 def latest_by_key(spark: SparkSession, out_dir: str, key: Sequence[str], schema: str) -> DataFrame:
-    """The current table of a change log: the row from the latest batch for each key.
-
-    Reading starts from the newest snapshot (see ``compact``) and reads only the batches
-    after it, which partition pruning on ``batch_id`` skips without listing their rows."""
-    try:
-        log = spark.read.parquet(out_dir)
-    except AnalysisException:
+    """The current table of a change log: the row from the latest batch for each key."""
+    log = _log_if_any(spark, out_dir)
+    if log is None:
         return spark.createDataFrame([], schema)
-    snapshot, upto = _latest_snapshot(spark, out_dir)
-    if snapshot is not None:
-        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
     values = [c for c in log.columns if c not in set(key) | {"batch_id"}]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*key, "_row.*")
 
 
-def compact(spark: SparkSession, out_dir: str, key: Sequence[str], schema: str) -> int:
-    """Store the current table as a snapshot covering every batch so far, beside the log.
-
-    Later reads start from it; batches and earlier snapshots stay untouched. Returns the
-    batch id the snapshot covers (-1 when the log is empty)."""
-    try:
-        upto = spark.read.parquet(out_dir).agg(F.max("batch_id")).collect()[0][0]
-    except AnalysisException:
-        return -1
-    if upto is None:
-        return -1
-    current = latest_by_key(spark, out_dir, key, schema).withColumn("batch_id", F.lit(upto).cast("long"))
-    current.write.mode("errorifexists").parquet(f"{_snapshots_dir(out_dir)}/upto={int(upto):012d}")
-    return int(upto)
-
-
 def run_available(query_start: Callable[[], StreamingQuery]) -> None:
     """Start a query that processes everything available now, and wait for it."""
     query = query_start()
