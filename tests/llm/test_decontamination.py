@@ -1,5 +1,7 @@
 """Benchmark questions, all made up, are found in documents under other numbers and names."""
 
+import random
+
 from wxforge.llm.decontamination import benchmark_leaks, without_leaks
 
 ITEMS = [
@@ -58,3 +60,48 @@ def test_questions_of_few_plain_words(spark):
     docs = [FILLER + item + " " + FILLER for item in items]
     docs += ["1 2 3 4 5 6 7 8 9 10 what next", "What is 18 times 23?", "Say, Otto Boris Carla Xaver Emil Frida Yusuf Hanna Ida"]
     assert leaks(spark, items, docs) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_short_questions_must_stand_alone(spark):
+    items = ["The?", "What is", "Who wrote Hamlet?", "Is 3.5 more than 3, or less?"]
+    docs = [
+        "The cat sat on the mat. What is it? The, what is",
+        "Nobody knows. Who wrote Hamlet? (Shakespeare.)",
+        "they asked who wrote hamlet and why",
+        "the",
+        "WHAT IS?!",
+        "Line one\nis 3.5 more than 3 - or less\nline three",
+        "Who\nwrote: Hamlet",
+        "?! ...",
+    ]
+    assert leaks(spark, items, docs) == [(1, 2), (3, 0), (4, 1), (5, 3), (6, 2)]
+
+
+def plain_search(items, docs):
+    """Copies of questions, searched place by place: 13 running words or the whole question."""
+    found = set()
+    for d, doc in enumerate(docs):
+        words = doc.split()
+        for i, item in enumerate(items):
+            asked = item.split()
+            n = min(13, len(asked))
+            runs = {tuple(asked[k : k + n]) for k in range(len(asked) - n + 1)}
+            if any(tuple(words[k : k + n]) in runs for k in range(len(words) - n + 1)):
+                found.add((d, i))
+    return sorted(found)
+
+
+def test_copies_match_a_plain_search(spark):
+    # Made-up words without numbers, names or units, so a template is the text itself.
+    rng = random.Random(3)
+    words = [a + b for a in ("ba", "ko", "lu", "mi") for b in ("ra", "ne", "to", "su", "vi")]
+    items = [" ".join(rng.choices(words, k=rng.randrange(8, 30))) for _ in range(25)]
+    docs = []
+    for _ in range(60):
+        asked, around = rng.choice(items).split(), rng.choices(words, k=400)
+        start = rng.randrange(len(asked))
+        docs.append(" ".join(around[:200] + asked[start : start + rng.randrange(5, 30)] + around[200:]))
+    docs[0] = " ".join(rng.choices(words, k=30_000) + items[0].split())
+    want = plain_search(items, docs)
+    assert 10 < len(want) < 60
+    assert leaks(spark, items, docs) == want

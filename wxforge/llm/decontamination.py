@@ -25,6 +25,8 @@ LEAST_WORDS = 13
 #: Windows with fewer words beside placeholders say too little as templates; only their
 #: original words are looked for.
 LEAST_LITERALS = 4
+#: Questions with fewer words are found only where a text says nothing else.
+LEAST_ALONE = 3
 #: Benchmark windows sent to every task at most; a larger benchmark is joined by shuffle.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -39,6 +41,9 @@ _NAME_MARK = "\x01"
 #: Marks and signs. The plain list comes first because it settles most characters at once.
 _PUNCTUATION = rf"[[^{ascii_letters}{digits}\x01{SPACES}]&&[^\p{{L}}\p{{M}}\p{{N}}]]++"
 
+#: Marks beside white space, and line breaks.
+_BETWEEN_CLAUSES = rf"\p{{P}}+(?=[{SPACES}]|$)|(?<=^|[{SPACES}])\p{{P}}+|[\n\r]+"
+
 
 def _plain_words(text: Column) -> Column:
     """Words in lower case without punctuation, names marked.
@@ -79,15 +84,22 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _short_windows(texts: DataFrame, key: str, length: int) -> DataFrame:
-    """Rows (key, at, hash) of the windows of so many original words, for short questions."""
-    words = F.transform(_plain_words(F.col("text")), lambda w: F.ltrim(w, F.lit(_NAME_MARK)))
-    split = texts.select(key, words.alias("words")).where(F.size("words") >= length)
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size("words") - length),
-        lambda i: F.xxhash64(F.lit(length), *[F.get("words", i + k) for k in range(length)]),
+def _standing_alone(texts: DataFrame, key: str) -> DataFrame:
+    """Rows (key, hash) of running original words, fewer than a window, that stand between
+    marks or the ends of the text. One or two words must be the whole text."""
+    clauses = F.filter(F.transform(F.split("text", _BETWEEN_CLAUSES), _plain_words), lambda c: F.size(c) > 0)
+    split = texts.select(key, clauses.alias("clauses")).withColumn("n_words", F.size(F.flatten("clauses")))
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("clauses") - length + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.flatten(F.slice("clauses", i, length)))
+
+    every = F.flatten(F.array(*[runs(length) for length in range(1, WINDOW)]))
+    telling = F.filter(
+        every, lambda run: (F.size(run) < WINDOW) & ((F.size(run) >= LEAST_ALONE) | (F.size(run) == F.col("n_words")))
     )
-    return split.select(key, F.posexplode(hashes).alias("at", "hash"))
+    hashes = F.transform(telling, lambda run: F.xxhash64(F.transform(run, lambda w: F.ltrim(w, F.lit(_NAME_MARK)))))
+    return split.where("n_words > 0").select(key, F.explode(F.array_distinct(hashes)).alias("hash"))
 
 
 def _slots(texts: DataFrame, key: str) -> DataFrame:
@@ -102,7 +114,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows of the question found) and item_windows.
 
     A leak has at least the windows of ``LEAST_WORDS`` running words. Questions of under
-    eight words are one window and found by their original words alone. Null texts, texts
+    eight words are one window. They are found by their original words, and only where these
+    stand alone between marks, so that "What is it" isn't found in "what is it about". Null texts, texts
     without words and rows without id match nothing. Repeated rows count once.
     """
     questions = benchmark.select("item_id", "text").where("item_id IS NOT NULL")
@@ -113,10 +126,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = _windows(questions, "item_id").join(poor, ["item_id", "at"], "left")
     asked = windows.where("exact OR poor IS NULL").select("item_id", "at", "hash", "exact", F.isnull("poor").alias("telling"))
     searched = _windows(texts, "doc_id").select("doc_id", "at", "hash")
-    for length in sorted(r[0] for r in short.select(n_words).distinct().collect()):
-        whole = _short_windows(short.where(n_words == length), "item_id", length)
-        asked = asked.union(whole.select("item_id", "at", "hash", F.lit(True), F.lit(False)))
-        searched = searched.union(_short_windows(texts, "doc_id", length))
+    if not short.isEmpty():
+        hashed = F.xxhash64(F.transform(_plain_words(F.col("text")), lambda w: F.ltrim(w, F.lit(_NAME_MARK))))
+        asked = asked.union(short.select("item_id", F.lit(0), hashed, F.lit(True), F.lit(False)))
+        searched = searched.union(_standing_alone(texts, "doc_id").select("doc_id", F.lit(0), "hash"))
     # A window without placeholders has one hash for both; it then counts as exact.
     asked = stored(
         asked.groupBy("item_id", "at", "hash").agg(F.max("exact").alias("exact"), F.max("telling").alias("telling")),
