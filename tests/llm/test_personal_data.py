@@ -88,3 +88,16 @@ def test_listed_identifiers(spark):
         "QX-77125-B at QX-77126-B",
     ]
     assert found(spark, texts)[4:] == [["QX-77120-B", "QX-77121-B", "QX-77122-B"], ["QX-77123-B"], ["QX-77124-B"], []]
+
+
+def test_secrets_lead_to_others(spark):
+    # Made-up keys; the last ones are too short to be seeds, or follow other words.
+    keys = [hashlib.sha1(bytes([i])).hexdigest() for i in range(5)]
+    long_word = "x" * 300
+    texts = [f'Then they set token = "{key}" and went on.' for key in keys]
+    texts += ['They set token = "ab12cd34"', f"{'prefix' * 20}7 is no key, and neither is {'word' * 300}", f"chapter 12-{keys[0][:5]}"]
+    texts += [f"{long_word} {key}" for key in keys] + [f"{long_word} {'letters' * 9}-77"]
+    got = found(spark, texts)
+    assert got[:6] == [[key] for key in keys] + [["ab12cd34"]]
+    assert got[6:8] == [[], []]
+    assert got[8:] == [[key] for key in keys] + [["letters" * 9 + "-77"]]

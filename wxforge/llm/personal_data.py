@@ -1,8 +1,8 @@
 """Personal data: fixed formats first, then identifiers found by their contexts.
 
 E-mail and IP addresses, payment cards and phone numbers have formats that can be checked.
-Other identifiers are recognised by what stands before them. The entities found by format
-are seeds: the two words before them form patterns. A pattern is trusted if it precedes
+Other identifiers are recognised by what stands before them. The entities found by format and
+long values that look random are seeds: the two words before them form patterns. A pattern is trusted if it precedes
 trusted values and hardly any value known to be something else; values nothing is known of
 don't count. What a trusted pattern precedes is trusted in turn, until no pattern is added.
 Whatever looks like an identifier and follows a trusted pattern is then marked as well.
@@ -26,7 +26,10 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What may be an identifier of another kind: at least six characters with a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,30}[0-9])[A-Za-z0-9_-]{6,}+"
+IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{6})[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+"
+#: Long values that go from letters to digits again and again look drawn at random, as keys,
+#: passwords and tokens are. They are seeds too.
+RANDOM = r"^(?=.{20})[0-9]*+(?:[A-Za-z_-]++[0-9]++){4}"
 
 #: Values known to be something else if no format covers them: short numbers, card numbers
 #: with a wrong check digit, impossible addresses, dates, years, and words with a number.
@@ -46,8 +49,9 @@ EARLIER = (
 )
 #: The earlier values of a list that goes on: nothing but separators follows each of them.
 LISTED = r"(?:\x01[\s,;/|&\"'()]*+(?:(?:and|or|und|oder|y|o|et|ou)\s++)?)++$"
-#: Characters looked at before a match, and those kept of them for the context.
-BEFORE, KEPT = 200, 60
+#: Characters before a match in which a list is followed back to its start, and the most that
+#: a context has; of longer words the end counts.
+BEFORE, KEPT = 1000, 60
 
 #: A pattern is trusted if it precedes so many different trusted values, and if they are
 #: this share of all different values it precedes of which anything is known.
@@ -81,7 +85,7 @@ def located(text: Column, pattern: str) -> Column:
         found = F.aggregate(F.sequence(F.lit(1), F.size(pieces["values"])), nothing, add, lambda done: done["spans"])
         return F.transform(
             found,
-            lambda s: s.withField("context", F.lower(F.regexp_extract(s["context"], r"(\S+\s+\S+)\s*$", 1))),
+            lambda s: s.withField("context", F.lower(F.regexp_extract(s["context"], r"(\S+\s+\S+|^\S{30,})\s*$", 1))),
         )
 
     # Passing the pieces as a lambda's variable searches each text once, not once a match.
@@ -134,7 +138,7 @@ def checked_spans(text: Column, kind: str) -> Column:
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """Contexts that precede trusted values, from ``mentions`` (context, value, personal).
 
-    ``personal`` is true for values found by format, which are trusted throughout, false for
+    ``personal`` is true for seeds, which are trusted throughout, false for
     those known to be something else, and null for all others: these say nothing about a
     context until a trusted one precedes them. Trust only grows, so the search ends."""
     graph = stored(
@@ -184,16 +188,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
     base = F.concat(*FORMATS)
 
-    def free(spans: str) -> Column:
-        return F.filter(spans, lambda o: ~F.exists(base, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
+    def free(spans: str, taken: Column = base) -> Column:
+        return F.filter(spans, lambda o: ~F.exists(taken, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
 
     seeds = found.select(F.explode(base).alias("m")).select("m.context", "m.value", F.lit(True).alias("personal"))
     others = found.select("row", F.explode(free("other")).alias("m")).select("row", "m.*")
-    failed = found.select(F.explode(free("failed")).alias("m")).select("m.context", "m.value")
+    # Digits inside another value are no value of their own.
+    whole = F.concat(base, F.transform("other", lambda o: o.withField("valid", F.lit(True))))
+    failed = found.select(F.explode(free("failed", whole)).alias("m")).select("m.context", "m.value")
     unsure = others.select("context", "value").union(failed.where(F.col("value").rlike(OTHERWISE)))
-    patterns = trusted_patterns(
-        seeds.union(unsure.withColumn("personal", F.when(F.col("value").rlike(OTHERWISE), F.lit(False))))
-    )
+    known = F.when(F.col("value").rlike(OTHERWISE), F.lit(False)).when(F.col("value").rlike(RANDOM), F.lit(True))
+    patterns = trusted_patterns(seeds.union(unsure.withColumn("personal", known)))
     added = (
         others.join(patterns, "context")
         .groupBy("row")
