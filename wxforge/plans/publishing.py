@@ -268,9 +268,11 @@ def incremental_daily_refresh(
     rollups.daily_table(cleaning.clean_readings(early)).write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
 
-    typed = cleaning.typed_readings(raw)
+    # Without a late row, neither the days nor the medians of a station change.
+    changed = raw.where(F.col("ingested_at") > c).select("station_id").distinct()
+    typed = cleaning.typed_readings(join_small(raw, changed, "station_id", "left_semi"))
     new_medians = store(exact_medians(typed, ["station_id"], config.FILLED_COLUMNS), "new-medians")
-    old_medians = exact_medians(cleaning.typed_readings(early), ["station_id"], config.FILLED_COLUMNS)
+    old_medians = exact_medians(typed.where(F.col("ingested_at") <= c), ["station_id"], config.FILLED_COLUMNS)
     cols = [f"median_{k}" for k in config.FILLED_COLUMNS]
     moved = new_medians.alias("n").join(old_medians.alias("o"), "station_id", "full_outer").where(
         ~F.expr(" AND ".join(f"(n.{k} <=> o.{k})" for k in cols))
