@@ -1,11 +1,14 @@
 """Near duplicates against a comparison of all pairs of fingerprints."""
 
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
-from wxforge.llm.simhash import fingerprint_links, near_duplicates, simhash, without_near_duplicates
+from wxforge.llm import simhash as simhash_module
+from wxforge.llm.simhash import MASKS, _enough_shared, fingerprint_links, near_duplicates, simhash, without_near_duplicates
 from wxforge.operators.components import connected_components
 
 
@@ -53,7 +56,9 @@ def test_documents(spark):
     }
 
 
-def test_large_and_chained_groups(spark):
+@pytest.mark.parametrize("long_list", [10_000, 5])
+def test_large_and_chained_groups(spark, monkeypatch, long_list):
+    monkeypatch.setattr(simhash_module, "LONG_LIST", long_list)
     rnd = random.Random(5)
     prints = [rnd.getrandbits(64) for _ in range(60)]
     ball, chain = rnd.getrandbits(64), rnd.getrandbits(64)
@@ -67,10 +72,24 @@ def test_large_and_chained_groups(spark):
     assert [root.get(p, p) for p in prints] == [prints[c] for c in classes(prints)]
 
 
+def test_any_three_differing_bytes_leave_a_common_posting():
+    for places in combinations(range(8), 3):
+        differing = sum(0xFF << 8 * i for i in places)
+        assert sum(m & (1 << 64) - 1 & differing == 0 for m in MASKS) == 1
+
+
+def test_counting_shared_bytes_rejects_pairs_that_meet():
+    rnd = random.Random(8)
+    prints = np.array([rnd.getrandbits(32) for _ in range(500)], dtype=np.int64)  # all meet by four zero bytes
+    enough = _enough_shared(prints[1:] ^ prints[0])
+    plain = [sum(a == b for a, b in zip(int(p).to_bytes(8), int(prints[0]).to_bytes(8))) >= 5 for p in prints[1:]]
+    assert enough.tolist() == plain and 0 < sum(plain) < 30
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(
         [(5, "x y z", "p"), (3, "X Y Z", None), (3, "X Y Z", None), (None, "lone text here", "q"), (7, None, "r"), (8, "", "s")],
-        "doc_id long, text string, component_id string",
+        "doc_id long, text string, _key string",
     )
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -2,14 +2,15 @@
 
 A fingerprint has 64 bits in eight bytes. Two fingerprints that differ in at most three
 bits differ in at most three bytes, so they share at least five bytes at equal positions.
-That guaranteed minimum drives an inverted index: each distinct fingerprint is posted under
-every choice of five of its positional bytes (56 postings). Fingerprints that meet in a
-posting list have their shared positional bytes counted and their bit distance verified.
-
-A posting list fixes 40 of 64 bits, so it holds at most 2^24 fingerprints of 8 bytes
-however many documents there are: exact copies have one fingerprint. Lists give the links of
-a spanning forest rather than all their pairs, which keeps every component whole while large
-groups of near copies cost links in proportion to their size.
+An inverted index finds them: each distinct fingerprint is posted under 14 choices of four
+of its positional bytes, made so that any five positions hold one of the choices. Pairs that
+meet in a posting list have their shared positional bytes counted; those that reach the
+guaranteed minimum of five have their bit distance verified.
+
+Exact copies have one fingerprint, so only different ones fill a list. A list that still
+grows long is split by a fifth byte, which its close pairs must share too. Lists give the
+links of a spanning forest rather than all their pairs, which keeps every component whole
+while large groups of near copies cost links in proportion to their size.
 """
 
 from __future__ import annotations
@@ -32,12 +33,20 @@ MAX_BITS = 3
 SHARED_BYTES = 8 - MAX_BITS
 SEED = 42
 
-#: For each posting the mask of its positional bytes, as signed longs.
-MASKS = [
-    int(np.array(sum(0xFF << 8 * i for i in places), dtype=np.uint64).astype(np.int64))
-    for places in combinations(range(8), SHARED_BYTES)
-]
 
+def _mask(places: tuple[int, ...]) -> int:
+    """The bits of the bytes at these places, as a signed long."""
+    return int(np.array(sum(0xFF << 8 * i for i in places), dtype=np.uint64).astype(np.int64))
+
+
+#: The choices of bytes. Any three of the eight places have exactly one fourth that makes
+#: their numbers cancel out under XOR. The four places left over cancel out as well, so
+#: whichever three bytes differ, one choice avoids them.
+MASKS = [_mask(p) for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
+BYTES = [_mask((i,)) for i in range(8)]
+
+#: Longer lists are split by a fifth byte.
+LONG_LIST = 10_000
 #: Lists up to this length are compared at once, longer ones by search from node to node.
 SHORT_LIST = 8
 
@@ -67,12 +76,17 @@ def simhash(text: bytes) -> int:
     return int(majority.view(">i8")[0])
 
 
+def _enough_shared(differing: np.ndarray) -> np.ndarray:
+    """Counts the positional bytes that pairs share, given the XOR of their fingerprints, and
+    marks the pairs that reach the minimum."""
+    shared = 8 - np.count_nonzero(differing.view(np.uint8).reshape(-1, 8), axis=1)
+    return shared >= SHARED_BYTES
+
+
 def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Counts the positional bytes that pairs share and verifies the bit distance of those
-    that reach the minimum."""
+    """Marks the pairs that share enough bytes and whose bit distance is small enough."""
     differing = a ^ b
-    shared = 8 - np.count_nonzero(differing.view(np.uint8).reshape(-1, 8), axis=1)
-    close = shared >= SHARED_BYTES
+    close = _enough_shared(differing)
     close[close] = np.bitwise_count(differing[close].view(np.uint64)) <= MAX_BITS
     return close
 
@@ -92,10 +106,10 @@ def _forest(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 reached.extend(found)
 
 
-def _list_links(posting: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links within each posting list; the arrays are sorted by list and fingerprint."""
-    listed = prints & np.array(MASKS)[posting]
-    starts = np.flatnonzero(np.r_[True, (listed[1:] != listed[:-1]) | (posting[1:] != posting[:-1])])
+def _list_links(masks: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within each posting list; the arrays are sorted by list."""
+    listed = prints & masks
+    starts = np.flatnonzero(np.r_[True, (listed[1:] != listed[:-1]) | (masks[1:] != masks[:-1])])
     lengths = np.diff(np.r_[starts, len(prints)])
     run = np.repeat(np.arange(len(starts)), lengths)
     short = (lengths <= SHORT_LIST)[run]
@@ -109,41 +123,52 @@ def _list_links(posting: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def linked(posting, prints):
-        for a, b in _list_links(posting, prints):
+    def linked(held):
+        for a, b in _list_links(*map(np.concatenate, zip(*held))):
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []  # the list that goes on in the next batch
-    masks = np.array(MASKS)
+    held: list[tuple[np.ndarray, np.ndarray]] = []  # the list that may go on in the next batch
     for batch in batches:
         if not batch.num_rows:
             continue
-        posting, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        last = (posting == posting[-1]) & ((prints & masks[posting]) == (prints[-1] & masks[posting[-1]]))
-        cut = len(last) if not last.all() else 0
-        if cut:
-            cut = int(np.flatnonzero(~last)[-1]) + 1
-            held.append((posting[:cut], prints[:cut]))
-            yield from linked(*map(np.concatenate, zip(*held)))
-            held = []
-        elif held and (held[-1][0][-1] != posting[0] or (held[-1][1][-1] ^ prints[0]) & masks[posting[0]]):
-            yield from linked(*map(np.concatenate, zip(*held)))
+        masks, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        listed = prints & masks
+        if held and (held[-1][0][-1] != masks[0] or held[-1][1][-1] & masks[0] != listed[0]):
+            yield from linked(held)
             held = []
-        held.append((posting[cut:], prints[cut:]))
+        others = np.flatnonzero((masks != masks[-1]) | (listed != listed[-1]))
+        if len(others):
+            cut = int(others[-1]) + 1
+            yield from linked([*held, (masks[:cut], prints[:cut])])
+            held, masks, prints = [], masks[cut:], prints[cut:]
+        held.append((masks, prints))
     if held:
-        yield from linked(*map(np.concatenate, zip(*held)))
+        yield from linked(held)
+
+
+def _shared_lists(posted: DataFrame) -> DataFrame:
+    """The postings (mask, fingerprint) of lists with two or more entries, with the bytes
+    that the list has in common and its length."""
+    listed = posted.withColumn("shared", F.col("mask").bitwiseAND(F.col("fingerprint")))
+    lengths = listed.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    return listed.join(lengths, ["mask", "shared"])
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within three bits."""
-    posted = prints.select(
-        F.explode(F.array(*[F.lit(i) for i in range(len(MASKS))])).alias("posting"), "fingerprint"
+    masks, single = (F.array(*[F.lit(m) for m in values]) for values in (MASKS, BYTES))
+    lists = stored(_shared_lists(prints.select(F.explode(masks).alias("mask"), "fingerprint")), "posting-lists")
+    split = lists.where(F.col("length") > LONG_LIST).select(
+        F.explode(F.transform(F.filter(single, lambda m: F.col("mask").bitwiseAND(m) == 0), lambda m: F.col("mask").bitwiseOR(m))).alias("mask"),
+        "fingerprint",
     )
-    shared = F.col("fingerprint").bitwiseAND(F.element_at(F.array(*[F.lit(m) for m in MASKS]), F.col("posting") + 1))
     return (
-        posted.repartition("posting", shared)
-        .sortWithinPartitions("posting", shared, "fingerprint")
+        lists.where(F.col("length") <= LONG_LIST)
+        .unionByName(_shared_lists(split))
+        .select("mask", "fingerprint", "shared")
+        .repartition("mask", "shared")
+        .sortWithinPartitions("mask", "shared")
         .mapInArrow(_links, "a long, b long")
     )
 
@@ -192,9 +217,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     printed = _printed(docs.select("doc_id", row_key().alias("key"), "text"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     distinct = stored(printed.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
-    kept = stored(_rooted(distinct).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias("_kept")), "kept-documents")
-    keyed = docs.withColumn("_key", row_key())
-    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = stored(_rooted(distinct).groupBy("root").agg(F.min("first").alias("first")).select("first.key"), "kept-documents")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key().alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
