@@ -3,10 +3,12 @@ made up for the tests."""
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wxforge.llm.quality_votes import quality_scores
-from wxforge.llm.toxicity import toxicity_scores, without_toxic
+from wxforge.llm.toxicity import Sample, fit_weights, toxic_share, toxicity_scores, without_toxic
 
 LABELS = "doc_id long, toxic int, quality int, note string"
 DOCS = "doc_id long, text string, note string, score string"
@@ -56,3 +58,32 @@ def test_without_labels_or_documents(corpus, scores):
     docs, labels = corpus
     assert all(0 <= r.score <= 1 for r in scores(docs.limit(5), labels.limit(0)).collect())
     assert scores(docs.limit(0), labels).count() == 0
+
+
+def test_toxic_documents_that_nobody_marked(corpus):
+    """Half of the toxic documents are labelled clean. Learning from all labels as they stand
+    would call many like them clean."""
+    docs, labels = corpus
+    truth = {r.doc_id: r.toxic for r in labels.collect()}
+    marked = labels.withColumn("toxic", F.when((F.xxhash64("doc_id") % 2 == 0) & (F.col("toxic") == 1), 0).otherwise(F.col("toxic")))
+    got = [(truth[r.doc_id], r.predicted) for r in toxicity_scores(docs, marked).collect() if r.held_out and truth.get(r.doc_id) is not None]
+    assert sum(a == b for a, b in got) >= 0.95 * len(got)
+    hidden = {r.doc_id for r in marked.where("toxic = 0").collect()} & {i for i, t in truth.items() if t == 1}
+    assert len(hidden) > 40
+
+
+def test_estimated_share_of_toxic_text():
+    rng = np.random.default_rng(2)
+    for share in (0.02, 0.1, 0.4):
+        mixed = rng.normal(size=20_000) + 4 * (rng.random(20_000) < share)
+        assert abs(toxic_share(rng.normal(size=2_000) + 4, mixed) - share) < 0.15 * share + 0.005
+
+
+def test_the_risk_of_clean_text_stays_above_zero():
+    """Words that by chance only examples have would drive the corrected risk far below zero."""
+    rng = np.random.default_rng(3)
+    columns = np.arange(2_000)
+    examples, mixed = (Sample([rng.choice(2_000, 20, replace=False) for _ in range(n)], columns) for n in (60, 300))
+    w = fit_weights(examples, mixed, 2_000, 0.3)
+    risk = np.logaddexp(0, mixed.scores(w)).mean() - 0.3 * np.logaddexp(0, examples.scores(w)).mean()
+    assert risk > -0.1
