@@ -36,6 +36,8 @@ UNLABELLED = 15_000
 LEAST_EXAMPLES = 3
 #: The share of toxic text assumed until it is estimated.
 FIRST_PRIOR = 0.1
+#: Fewer examples say too little about that share, so the assumed one stays.
+PRIOR_EXAMPLES = 50
 #: Standard errors by which shares may be off when the prior is estimated.
 MARGIN = 3
 
@@ -138,7 +140,7 @@ def fit_pu_classifier(texts: list[np.ndarray], confirmed: np.ndarray, half: np.n
 
     parts = [(sample(confirmed & part), sample(~confirmed & part)) for part in (half, ~half)]
     prior = FIRST_PRIOR
-    if all(s.size for pair in parts for s in pair):
+    if confirmed.sum() >= PRIOR_EXAMPLES and all(s.size for pair in parts for s in pair):
         fitted = [fit_weights(*pair, len(used), prior) for pair in parts]
         prior = toxic_share(*(np.concatenate([a.scores(fitted[1]), b.scores(fitted[0])]) for a, b in zip(*parts)))
     unlabelled = sample(~confirmed)
