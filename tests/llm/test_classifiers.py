@@ -2,6 +2,7 @@
 made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -87,3 +88,16 @@ def test_the_risk_of_clean_text_stays_above_zero():
     w = fit_weights(examples, mixed, 2_000, 0.3)
     risk = np.logaddexp(0, mixed.scores(w)).mean() - 0.3 * np.logaddexp(0, examples.scores(w)).mean()
     assert risk > -0.1
+
+
+def test_fitting_takes_little_memory_beside_the_texts():
+    """The weights are fitted in one process, which holds other things too."""
+    rng = np.random.default_rng(4)
+    texts = [rng.choice(2_000, 200, replace=False).astype(np.int32) for _ in range(4_000)]
+    tracemalloc.start()
+    sample = Sample(texts, np.arange(2_000))
+    slope = sample.slope(sample.scores(np.ones(2_001)), 2_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert slope[-1] == 4_000 * 201
+    assert peak < 5 * sum(t.nbytes for t in texts)

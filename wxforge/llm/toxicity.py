@@ -40,6 +40,8 @@ FIRST_PRIOR = 0.1
 PRIOR_EXAMPLES = 50
 #: Standard errors by which shares may be off when the prior is estimated.
 MARGIN = 3
+#: Entries of a sample that are added up at once.
+ENTRIES = 1 << 16
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -51,21 +53,32 @@ def word_features(text: bytes) -> np.ndarray:
 
 
 class Sample:
-    """Texts as a sparse matrix: each entry says that a text (``row``) has a word (``column``)."""
+    """Texts as a sparse matrix: each entry says that a text (``row``) has a word (``column``).
+
+    Entries take eight bytes and are worked on ``ENTRIES`` at a time, as numpy needs several
+    times their memory on the way."""
 
     def __init__(self, texts: list[np.ndarray], columns: np.ndarray):
         self.size = len(texts)
-        row = np.repeat(np.arange(self.size), [len(t) for t in texts])
-        column = columns[np.concatenate([*texts, np.zeros(0, dtype=np.int32)])]
-        self.row, self.column = row[column >= 0], column[column >= 0]
+        known = [found[found >= 0].astype(np.int32) for found in (columns[t] for t in texts)]
+        self.row = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t in known])
+        self.column = np.concatenate([*known, np.zeros(0, dtype=np.int32)])
+
+    def _sums(self, at: np.ndarray, values: np.ndarray, of: np.ndarray, width: int) -> np.ndarray:
+        """``values`` of the entries' ``of``, summed by their ``at``."""
+        sums = np.zeros(width)
+        for start in range(0, len(at), ENTRIES):
+            to, source = (x[start : start + ENTRIES].astype(np.intp) for x in (at, of))
+            sums += np.bincount(to, values.take(source), minlength=width)
+        return sums
 
     def scores(self, w: np.ndarray) -> np.ndarray:
         """The weights of each text's words and the bias, which stands last, in sum."""
-        return np.bincount(self.row, w[self.column], minlength=self.size) + w[-1]
+        return self._sums(self.row, w, self.column, self.size) + w[-1]
 
     def slope(self, by_score: np.ndarray, width: int) -> np.ndarray:
         """The slope of a risk by each weight and the bias, from that by each text's score."""
-        return np.r_[np.bincount(self.column, by_score[self.row], minlength=width), by_score.sum()]
+        return np.r_[self._sums(self.column, by_score, self.row, width), by_score.sum()]
 
 
 def fit_weights(
@@ -143,6 +156,7 @@ def fit_pu_classifier(texts: list[np.ndarray], confirmed: np.ndarray, half: np.n
     if confirmed.sum() >= PRIOR_EXAMPLES and all(s.size for pair in parts for s in pair):
         fitted = [fit_weights(*pair, len(used), prior) for pair in parts]
         prior = toxic_share(*(np.concatenate([a.scores(fitted[1]), b.scores(fitted[0])]) for a, b in zip(*parts)))
+    del parts  # the whole sample follows, as large as both halves
     unlabelled = sample(~confirmed)
     w = fit_weights(sample(confirmed), unlabelled, len(used), prior)
     weights[used] = w[:-1]
@@ -169,7 +183,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
     )
-    features = [np.array(x.as_py(), dtype=np.int32) for x in sample["features"]]
+    lists = sample["features"].combine_chunks()
+    features = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
     confirmed, half = (np.array(sample[c].to_pylist(), dtype=bool) for c in ("confirmed", "half"))
     return fit_pu_classifier(features, confirmed, half)
 
