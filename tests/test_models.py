@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from wxforge.models import anomaly, classifiers, clusters, regression
+from wxforge.models.common import for_trees
 from wxforge.plans import core
 
 SCALE = "sf0.01"
@@ -95,3 +96,10 @@ def test_anomaly_scores_flag_percent_humidity(spark):
     percent = raw.where((F.col("humidity") > 1.5) & ~F.isnan("humidity")).count()
     flagged = scores.where(F.col("flagged") & (F.col("worst_column") == "humidity")).count()
     assert percent == 0 or flagged >= 0.5 * percent
+
+
+def test_trees_learn_from_few_partitions(spark):
+    rows = spark.range(1_000).repartition(50).persist()
+    few = for_trees(rows)
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert few.count() == 1_000

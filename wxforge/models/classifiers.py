@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.models.common import held_out, report, with_time_features
+from wxforge.models.common import for_trees, held_out, report, with_time_features
 from wxforge.plans.core import clean_frame
 
 MEASURES = [
@@ -35,15 +35,16 @@ def fit_label_model(
             maxDepth=max_depth, seed=seed,
         ),
     ]
-    model = Pipeline(stages=stages).fit(indexer.transform(labelled))
+    model = Pipeline(stages=stages).fit(indexer.transform(for_trees(labelled)))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     return model, to_text
 
 
-def _classify(spark: SparkSession, clean: DataFrame, label: DataFrame, features: list[str], job: str):
+def _classify(spark: SparkSession, clean: DataFrame, label: Column, features: list[str], source: str, job: str):
     """Train on labelled rows outside the held-out tenth, report accuracy on it, and
-    predict the rows without a label."""
-    data = with_time_features(clean).withColumn("label", label).persist()
+    predict the rows without a label; ``source`` is the column that the label comes from."""
+    timed = with_time_features(clean).withColumn("label", label)
+    data = timed.select("station_id", "observed_at", *features, "label", source).persist()
     labelled = data.where(F.col("label").isNotNull())
     test_mask = held_out("station_id", "observed_at")
     train, test = labelled.where(~test_mask), labelled.where(test_mask)
@@ -65,7 +66,7 @@ def precip_type_classifier(spark: SparkSession, tables_dir: str, with_metrics: b
     norm = F.lower(F.trim("precip_type"))
     label = F.when(F.col("precip_type").isNull(), F.lit(None)).when(norm.isin("rain", "snow"), norm)
     base = clean.where(F.col("precip_type").isNull() | norm.isin("rain", "snow"))
-    predicted, metrics = _classify(spark, base, label, MEASURES + TIME, "precip_type_classifier")
+    predicted, metrics = _classify(spark, base, label, MEASURES + TIME, "precip_type", "precip_type_classifier")
     out = predicted.where(F.col("precip_type").isNull()).select(
         "station_id", "observed_at", F.col("predicted_label").alias("predicted_precip_type")
     )
@@ -78,7 +79,7 @@ def summary_label_classifier(spark: SparkSession, tables_dir: str, with_metrics:
     clean = clean_frame(spark, tables_dir)
     norm = F.lower(F.trim("summary"))
     label = F.when(F.col("summary").isNotNull() & (norm != ""), norm)
-    predicted, metrics = _classify(spark, clean, label, MEASURES + TIME, "summary_label_classifier")
+    predicted, metrics = _classify(spark, clean, label, MEASURES + TIME, "summary", "summary_label_classifier")
     out = predicted.where(F.col("summary").isNull()).select(
         "station_id", "observed_at", F.col("predicted_label").alias("predicted_summary")
     )

@@ -11,6 +11,8 @@ log = logging.getLogger("wxforge.models")
 
 HOLDOUT_BUCKETS = 10
 HOLDOUT_BUCKET = 0
+#: Training rows in a partition at most, so that one fits an executor's memory.
+PARTITION_ROWS = 5_000_000
 
 
 def held_out(*cols: str) -> Column:
@@ -31,6 +33,15 @@ def with_time_features(df: DataFrame, ts: str = "observed_at") -> DataFrame:
     )
 
 
+def for_trees(train: DataFrame) -> DataFrame:
+    """Training rows in as few partitions as keep all cores busy.
+
+    Tree learners gather statistics of every open node once per partition and shuffle them,
+    so many partitions cost far more than the rows in them. ``train`` should be cached."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.coalesce(cores * max(1, -(-train.count() // (cores * PARTITION_ROWS))))
+
+
 def report(spark: SparkSession, job: str, metrics: dict[str, float]) -> DataFrame:
     """Log the job's held-out quality and return it as a one-row-per-metric table."""
     for name, value in metrics.items():
