@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wxforge.functions import nan_to_null, observed_at
-from wxforge.models.common import held_out, report, with_time_features
+from wxforge.models.common import for_trees, held_out, report, with_time_features
 from wxforge.operators.ordering import with_ordered_id
 from wxforge.operators.quantiles import exact_medians
 from wxforge.plans.core import readings, rollup_tables
@@ -47,7 +47,7 @@ def temperature_imputation_model(spark: SparkSession, tables_dir: str, with_metr
         VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep"),
         GBTRegressor(labelCol="temperature_c", featuresCol="features", maxIter=60, maxDepth=6, seed=7),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(for_trees(train))
     scored = model.transform(test)
     errors = scored.agg(
         F.avg(F.abs(F.col("prediction") - F.col("temperature_c"))).alias("model"),
