@@ -66,3 +66,12 @@ def test_reading_without_time_counts_in_medians_but_not_rollups(spark):
     # The median of 1, 9 and 3 is 3; ignoring the row without a time would give 2.
     assert temps == [1.0, 3.0, 3.0]
     assert clean.count() == 3
+
+
+def test_refresh_computes_the_medians_as_of_the_cutoff_once(spark, monkeypatch):
+    calls = []
+    for module in (cleaning, publishing):
+        found = module.exact_medians
+        monkeypatch.setattr(module, "exact_medians", lambda *a, f=found, **k: calls.append(a) or f(*a, **k))
+    publishing.incremental_daily_refresh(spark, data_dir())
+    assert len(calls) == 2

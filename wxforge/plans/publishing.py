@@ -265,14 +265,16 @@ def incremental_daily_refresh(
     work = work_dir or new_work_dir(spark, "incremental")
     early = raw.where(F.col("ingested_at") <= c)
     stored_path = f"{work}/daily_as_of_cutoff"
-    rollups.daily_table(cleaning.clean_readings(early)).write.mode("errorifexists").parquet(stored_path)
+    early_medians = store(exact_medians(early, ["station_id"], config.FILLED_COLUMNS), "early-medians")
+    early_clean = cleaning.clean_readings(early, medians=early_medians)
+    rollups.daily_table(early_clean).write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
 
     # Without a late row, neither the days nor the medians of a station change.
-    changed = raw.where(F.col("ingested_at") > c).select("station_id").distinct()
-    typed = cleaning.typed_readings(join_small(raw, changed, "station_id", "left_semi"))
+    changed = store(raw.where(F.col("ingested_at") > c).select("station_id").distinct(), "changed-stations")
+    typed = cleaning.typed_readings(raw.join(changed, "station_id", "left_semi"))
     new_medians = store(exact_medians(typed, ["station_id"], config.FILLED_COLUMNS), "new-medians")
-    old_medians = exact_medians(typed.where(F.col("ingested_at") <= c), ["station_id"], config.FILLED_COLUMNS)
+    old_medians = early_medians.join(changed, "station_id", "left_semi")
     cols = [f"median_{k}" for k in config.FILLED_COLUMNS]
     moved = new_medians.alias("n").join(old_medians.alias("o"), "station_id", "full_outer").where(
         ~F.expr(" AND ".join(f"(n.{k} <=> o.{k})" for k in cols))
