@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from wxforge.operators import cleaning, rollups
 from wxforge.plans import analytics, core, publishing
+from wxforge.streaming import runner
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
@@ -75,3 +76,18 @@ def test_refresh_computes_the_medians_as_of_the_cutoff_once(spark, monkeypatch):
         monkeypatch.setattr(module, "exact_medians", lambda *a, f=found, **k: calls.append(a) or f(*a, **k))
     publishing.incremental_daily_refresh(spark, data_dir())
     assert len(calls) == 2
+
+
+def test_streamed_days_are_summed_before_they_are_chosen(spark, tmp_path):
+    rows = spark.sql("SELECT id % 2 AS station_id, timestamp_seconds(id * 21600) AS observed_at FROM range(12)")
+    runner.append_new(f"{tmp_path}/log", rows, 0, rows.columns)
+    days = spark.sql("SELECT 0L AS station_id, DATE '1970-01-02' AS formatted_date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many days
+    try:
+        found = runner.stored_days(spark, f"{tmp_path}/log", days, F.count(F.lit(1)).alias("n"))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert [r.n for r in found.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate")

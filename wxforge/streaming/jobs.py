@@ -82,10 +82,9 @@ def daily_weather_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new(f"{work_dir}/readings", batch, batch_id, batch.columns)
         touched = batch.select("station_id", day.alias("formatted_date")).distinct()
-        days = (
-            stored_days(batch.sparkSession, f"{work_dir}/readings", touched)
-            .groupBy("station_id", "formatted_date")
-            .agg(*rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings"))
+        days = stored_days(
+            batch.sparkSession, f"{work_dir}/readings", touched,
+            *rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings"),
         )
         changed(days, batch_id)
 

@@ -99,14 +99,18 @@ def stored_once(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return empty if log is None else log.select(*empty.columns)
 
 
-def stored_days(spark: SparkSession, out_dir: str, days: DataFrame) -> DataFrame:
-    """The stored rows of some station-days (station_id, formatted_date)."""
+def stored_days(spark: SparkSession, out_dir: str, days: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` of the stored rows of some station-days (station_id, formatted_date).
+
+    All days of the months read are summed up before the others go: that shuffles a row
+    per day and task, not every reading."""
     months = [r[0] for r in days.select(_month(F.col("formatted_date"))).distinct().collect()]
     log = _log_if_any(spark, out_dir)
     if log is None:
         log = spark.createDataFrame([], "station_id long, observed_at timestamp, month int")
     rows = log.where(F.col("month").isin(months)).withColumn("formatted_date", utc_date("observed_at"))
-    return rows.join(days, ["station_id", "formatted_date"], "left_semi")
+    day = ["station_id", "formatted_date"]
+    return rows.groupBy(*day).agg(*aggregates).join(days, day, "left_semi")
 
 
 def latest_by_key(spark: SparkSession, out_dir: str, key: Sequence[str], schema: str) -> DataFrame:
