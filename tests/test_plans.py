@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wxforge.operators import cleaning, rollups
-from wxforge.plans import analytics, core, publishing
+from wxforge.plans import analytics, core, loading, publishing
 from wxforge.streaming import runner
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
@@ -69,6 +69,14 @@ def test_reading_without_time_counts_in_medians_but_not_rollups(spark):
     assert clean.count() == 3
 
 
+def test_backfill_searches_the_feed_for_file_readings_once(spark, monkeypatch):
+    plans = []
+    typed_readings = cleaning.typed_readings
+    monkeypatch.setattr(cleaning, "typed_readings", lambda df: plans.append(_plan(df)) or typed_readings(df))
+    loading.backfill_daily_from_files(spark, data_dir())
+    assert plans and "Join" not in plans[-1]
+
+
 def test_refresh_computes_the_medians_as_of_the_cutoff_once(spark, monkeypatch):
     calls = []
     for module in (cleaning, publishing):

@@ -30,12 +30,17 @@ def backfill_daily_from_files(spark: SparkSession, tables_dir: str, output_dir:
     feed = readings(spark, tables_dir).select("station_id", *config.READING_COLUMNS)
     typed, _ = ingest(spark, tables_dir)
     register = read_table(spark, tables_dir, "stations").groupBy("station_code").agg(F.min("station_id").alias("station_id"))
-    known = feed.select("station_id", observed_at("formatted_date").alias("observed_at")).distinct()
-    holes = (
+    instant = ["station_id", "observed_at"]
+    from_stations = store(
         join_small(typed.where(F.col("observed_at").isNotNull()), register.dropna(), "station_code", "inner")
-        .join(known, ["station_id", "observed_at"], "left_anti")
-        .select(*feed.columns)
+        .select("observed_at", *feed.columns),
+        "file-readings",
     )
+    # Files hold few of the feed's instants, so the feed is searched for theirs instead of
+    # being shuffled whole.
+    feed_instants = feed.select("station_id", observed_at("formatted_date").alias("observed_at"))
+    known = join_small(feed_instants, from_stations.select(*instant).distinct(), instant, "left_semi").distinct()
+    holes = store(from_stations.join(known, instant, "left_anti").select(*feed.columns), "holes")
     every = feed.withColumn("from_file", F.lit(False)).unionByName(holes.withColumn("from_file", F.lit(True)))
 
     # No instant of a station comes from both sources, so keeping them apart merges the same repeats.
