@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, spark_rows
 from wxforge.models import anomaly, classifiers, clusters, regression
 from wxforge.models.common import for_trees
+from wxforge.models.forest import fit_forest
 from wxforge.plans import core
 
 SCALE = "sf0.01"
@@ -103,3 +104,35 @@ def test_trees_learn_from_few_partitions(spark):
     few = for_trees(rows)
     assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert few.count() == 1_000
+
+
+def test_forest_finds_limits_between_coarse_quantiles(spark):
+    # Made-up rows: the label changes midway between two of 32 even quantiles.
+    x, y = F.col("id") / 20_000, F.pmod(F.xxhash64("id"), F.lit(1_000)).cast("double")
+    rows = spark.range(20_000).select(
+        x.alias("x"),
+        F.when(F.col("id") % 50 > 0, y).alias("y"),
+        F.when(x > 33 / 64, "high").otherwise("low").alias("label"),
+    ).repartition(3)
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy("label").collect()}
+    forest = fit_forest(rows, ["x", "y"], counts, trees=5, depth=3, seed=1)
+    scored = rows.select("label", forest.predicted_label().alias("predicted"))
+    assert scored.where("label = predicted").count() >= 0.995 * 20_000
+    assert scored.where("predicted IS NULL").count() == 0
+
+
+def test_forest_learns_joint_conditions_of_many_labels(spark):
+    # Made-up rows: four labels, each a corner of two features.
+    corner = F.when(F.col("x") > 0.5, 2).otherwise(0) + F.when(F.col("y") > 0.3, 1).otherwise(0)
+    points = spark.range(20_000).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    rows = spark.createDataFrame(points.withColumn("label", corner.cast("string")).toPandas())
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy("label").collect()}
+    forest = fit_forest(rows, ["x", "y"], counts, trees=5, depth=9, seed=1)
+    scored = rows.select("label", forest.predicted_label().alias("predicted"))
+    assert scored.where("label = predicted").count() >= 0.99 * 20_000
+
+
+def test_forest_of_one_label_predicts_it(spark):
+    rows = spark.createDataFrame([(1.0, "rain"), (None, "rain"), (float("nan"), "rain")], "x double, label string")
+    forest = fit_forest(rows, ["x"], {"rain": 3}, trees=2, depth=2, seed=1)
+    assert {r[0] for r in rows.select(forest.predicted_label()).collect()} == {"rain"}

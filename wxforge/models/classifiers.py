@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxforge.models.common import for_trees, held_out, report, with_time_features
+from wxforge.models.common import held_out, report, with_time_features
+from wxforge.models.forest import Forest, fit_forest
 from wxforge.plans.core import clean_frame
+from wxforge.session import store
 
 MEASURES = [
     "temperature_c", "apparent_temperature_c", "humidity", "wind_speed_kmh",
@@ -20,43 +19,31 @@ TIME = ["month_of_year", "hour_of_day", "season_sin", "season_cos"]
 
 def fit_label_model(
     labelled: DataFrame, features: list[str], num_trees: int = 40, max_depth: int = 10, seed: int = 7
-):
-    """A random forest over median-imputed features predicting the ``label`` column.
+) -> Forest:
+    """A random forest over median-imputed features predicting the ``label`` column; its
+    labels stand in order of their frequency."""
+    counts = labelled.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).collect()
+    return fit_forest(labelled, features, {r["label"]: r["count"] for r in counts}, num_trees, max_depth, seed)
 
-    Labels are indexed outside the model pipeline, so the fitted model scores rows that
-    have no label at all; ``to_text`` turns predicted indexes back into labels."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(labelled)
-    filled = [f"_f_{c}" for c in features]
-    stages = [
-        Imputer(inputCols=features, outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep"),
-        RandomForestClassifier(
-            labelCol="label_index", featuresCol="features", numTrees=num_trees,
-            maxDepth=max_depth, seed=seed,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(for_trees(labelled)))
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    return model, to_text
 
-
-def _classify(spark: SparkSession, clean: DataFrame, label: Column, features: list[str], source: str, job: str):
+def _classify(spark: SparkSession, clean: DataFrame, label: Column, source: str, job: str):
     """Train on labelled rows outside the held-out tenth, report accuracy on it, and
     predict the rows without a label; ``source`` is the column that the label comes from."""
-    timed = with_time_features(clean).withColumn("label", label)
-    data = timed.select("station_id", "observed_at", *features, "label", source).persist()
+    rows = clean.select("station_id", "observed_at", *MEASURES, label.alias("label"), source)
+    data = with_time_features(store(rows, "labelled-readings"))
     labelled = data.where(F.col("label").isNotNull())
     test_mask = held_out("station_id", "observed_at")
     train, test = labelled.where(~test_mask), labelled.where(test_mask)
-    model, to_text = fit_label_model(train, features)
-    scored = to_text.transform(model.transform(test))
-    accuracy = scored.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).collect()[0][0]
-    majority = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
-    baseline = test.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).collect()[0][0]
-    metrics = report(spark, job, {"held_out_accuracy": accuracy or 0.0, "majority_baseline": baseline or 0.0})
-    missing = data.where(F.col("label").isNull())
-    predicted = to_text.transform(model.transform(missing))
-    return predicted, metrics
+    forest = fit_label_model(train, MEASURES + TIME)
+    predicted = forest.predicted_label()
+    scored = test.select("label", predicted.alias("predicted_label")).agg(
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("label") == F.lit(forest.labels[0])).cast("double")).alias("baseline"),
+    ).collect()[0]
+    metrics = report(spark, job, {
+        "held_out_accuracy": scored["accuracy"] or 0.0, "majority_baseline": scored["baseline"] or 0.0,
+    })
+    return data.where(F.col("label").isNull()).withColumn("predicted_label", predicted), metrics
 
 
 def precip_type_classifier(spark: SparkSession, tables_dir: str, with_metrics: bool = False):
@@ -66,7 +53,7 @@ def precip_type_classifier(spark: SparkSession, tables_dir: str, with_metrics: b
     norm = F.lower(F.trim("precip_type"))
     label = F.when(F.col("precip_type").isNull(), F.lit(None)).when(norm.isin("rain", "snow"), norm)
     base = clean.where(F.col("precip_type").isNull() | norm.isin("rain", "snow"))
-    predicted, metrics = _classify(spark, base, label, MEASURES + TIME, "precip_type", "precip_type_classifier")
+    predicted, metrics = _classify(spark, base, label, "precip_type", "precip_type_classifier")
     out = predicted.where(F.col("precip_type").isNull()).select(
         "station_id", "observed_at", F.col("predicted_label").alias("predicted_precip_type")
     )
@@ -79,7 +66,7 @@ def summary_label_classifier(spark: SparkSession, tables_dir: str, with_metrics:
     clean = clean_frame(spark, tables_dir)
     norm = F.lower(F.trim("summary"))
     label = F.when(F.col("summary").isNotNull() & (norm != ""), norm)
-    predicted, metrics = _classify(spark, clean, label, MEASURES + TIME, "summary", "summary_label_classifier")
+    predicted, metrics = _classify(spark, clean, label, "summary", "summary_label_classifier")
     out = predicted.where(F.col("summary").isNull()).select(
         "station_id", "observed_at", F.col("predicted_label").alias("predicted_summary")
     )

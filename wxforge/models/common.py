@@ -33,13 +33,18 @@ def with_time_features(df: DataFrame, ts: str = "observed_at") -> DataFrame:
     )
 
 
+def tree_partitions(spark: SparkSession, rows: int) -> int:
+    """The fewest partitions that keep all cores busy and hold ``PARTITION_ROWS`` at most."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, -(-rows // (cores * PARTITION_ROWS)))
+
+
 def for_trees(train: DataFrame) -> DataFrame:
     """Training rows in as few partitions as keep all cores busy.
 
     Tree learners gather statistics of every open node once per partition and shuffle them,
     so many partitions cost far more than the rows in them. ``train`` should be cached."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return train.coalesce(cores * max(1, -(-train.count() // (cores * PARTITION_ROWS))))
+    return train.coalesce(tree_partitions(train.sparkSession, train.count()))
 
 
 def report(spark: SparkSession, job: str, metrics: dict[str, float]) -> DataFrame:
