@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_one_of_tied, assert_same_rows, duck, duck_rows, spark_rows
+from tests.conftest import assert_one_of_tied, assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from wxforge.plans import landing
 from wxforge.streaming import jobs, runner
 from wxforge.plans.sql import sql_text
@@ -130,3 +130,33 @@ def test_repeated_batch_adds_only_what_is_missing(spark, tmp_path):
     runner.write_once(rows.where("id < 4"), path)
     runner.write_once(rows, path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_daily_stream_reads_its_input_once(spark, tmp_path):
+    query = jobs.daily_weather_stream(spark, data_dir(), str(tmp_path))
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{data_dir()}/weather_hourly.parquet").count()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [rows]
+
+
+def test_batch_changes_the_days_it_adds_rows_to(spark, tmp_path):
+    # Made-up instants: the second batch repeats the first day, completes the second one
+    # and has a row without a station. Repeating that batch changes nothing.
+    log = str(tmp_path)
+    rows = spark.sql(
+        "SELECT s AS station_id, timestamp_seconds(h * 3600) AS observed_at "
+        "FROM VALUES (1L, 1), (1L, 25), (1L, 1000), (1L, 26), (NULL, 27) AS t(s, h)"
+    )
+    hour = F.unix_seconds("observed_at") / 3600
+
+    def changed(batch, batch_id):
+        months = runner.append_new(log, batch, batch_id, batch.columns)
+        days = runner.stored_days(spark, log, batch_id, F.count(F.lit(1)).alias("n"), months=months)
+        return sorted((r.station_id, str(r.formatted_date), r.n) for r in days.collect())
+
+    assert changed(rows.where(hour.isin(1, 25, 1000)), 0) == [
+        (1, "1970-01-01", 1), (1, "1970-01-02", 1), (1, "1970-02-11", 1)
+    ]
+    for _ in range(2):
+        assert changed(rows.where(hour.isin(1, 26, 27)), 1) == [(1, "1970-01-02", 2)]
+    assert changed(rows.where(hour == 1), 2) == []

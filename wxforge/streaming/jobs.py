streaming_daily_weather: each batch reads its input once

Symptom: every batch was read and parsed three times: to store its readings, to list its months and to list its days.
Evidence: on 320,180 readings in one batch the job read 1,278,722 rows, 960,540 of them from the input.
Fix: the days to write anew are those with stored readings of this batch, found in the same pass that sums them up. Months to search are listed without removing repeats first, in all streams that keep rows once.
Effect: at 1 GB of input CPU 2421 -> 1468 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.24 GB, longest task 63 -> 67 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 12286 -> 6600 s, shuffle 24.82 -> 24.80 GB, spill 0.00 -> 0.00 GB, read 21.90 -> 12.14 GB, longest task 75 -> 74 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2343 -> 1448 s, shuffle 3.82 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.24 GB, longest task 67 -> 65 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -67,7 +67,7 @@ def daily_weather_stream(
     """Daily means kept up to date as readings arrive. A reading counts when it arrives at
     most ``lateness_hours`` after the end of its UTC day; counted copies count once.
 
-    Counted readings are stored once each, and every batch writes the days it touches anew
+    Counted readings are stored once each, and every batch writes the days it changes anew
     from them. No watermark is involved, so neither disorder nor a reading dated in the
     future makes others drop out."""
     s = _readings(spark, tables_dir, max_files)
@@ -80,11 +80,10 @@ def daily_weather_stream(
     changed = changelog_writer(f"{work_dir}/result")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(f"{work_dir}/readings", batch, batch_id, batch.columns)
-        touched = batch.select("station_id", day.alias("formatted_date")).distinct()
+        months = append_new(f"{work_dir}/readings", batch, batch_id, batch.columns)
         days = stored_days(
-            batch.sparkSession, f"{work_dir}/readings", touched,
-            *rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings"),
+            batch.sparkSession, f"{work_dir}/readings", batch_id,
+            *rollups.means(config.DAILY_MEANS), F.count(F.lit(1)).alias("readings"), months=months,
         )
         changed(days, batch_id)
 

@@ -65,13 +65,14 @@ def _month(day: Column) -> Column:
 
 def append_new(
     out_dir: str, batch: DataFrame, batch_id: int, key: Sequence[str], first_by: str | None = None
-) -> None:
+) -> list[int] | None:
     """Append the rows of ``batch`` whose ``key`` isn't stored yet, each key once.
 
     The stored rows are the memory of the stream, so it keeps no state, forgets nothing
     however late or out of order rows come, and a replayed batch adds only what is missing.
     Rows lie by month of ``observed_at`` and only the months of the batch are searched. Of
-    rows sharing a key the one with the least ``first_by`` stays.
+    rows sharing a key the one with the least ``first_by`` stays. Returns the months
+    searched, or None if nothing was stored before.
     """
     spark = batch.sparkSession
     values = [c for c in batch.columns if c not in key]
@@ -80,16 +81,19 @@ def append_new(
         once = batch.groupBy(*key).agg(first.alias("_row")).select(*key, "_row.*")
     else:
         once = batch.select(*key).distinct()
-    once = once.withColumn("month", _month(utc_date("observed_at")))
+    month = _month(utc_date("observed_at"))
+    once = once.withColumn("month", month)
+    months = None
     log = _log_if_any(spark, out_dir)
     if log is not None:
-        months = [r[0] for r in once.select("month").distinct().collect()]
+        months = [r[0] for r in batch.select(month).distinct().collect()]
         seen = log.where(F.col("month").isin(months)).select(*[F.col(k).alias(f"_seen_{k}") for k in key])
         same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in key])
         once = once.join(seen, same, "left_anti")
     once.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
         "month", "batch_id"
     ).parquet(out_dir)
+    return months
 
 
 def stored_once(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -99,18 +103,28 @@ def stored_once(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return empty if log is None else log.select(*empty.columns)
 
 
-def stored_days(spark: SparkSession, out_dir: str, days: DataFrame, *aggregates: Column) -> DataFrame:
-    """``aggregates`` of the stored rows of some station-days (station_id, formatted_date).
+def stored_days(
+    spark: SparkSession, out_dir: str, days: DataFrame | int, *aggregates: Column, months: list[int] | None = None
+) -> DataFrame:
+    """``aggregates`` of all stored rows of some station-days: those in a table (station_id,
+    formatted_date) or, given a batch's id, those to which that batch has added rows.
 
     All days of the months read are summed up before the others go: that shuffles a row
-    per day and task, not every reading."""
-    months = [r[0] for r in days.select(_month(F.col("formatted_date"))).distinct().collect()]
+    per day and task, not every reading. The stored rows themselves tell which days a batch
+    changed, so its input isn't read again. ``append_new`` returns its ``months``."""
     log = _log_if_any(spark, out_dir)
     if log is None:
-        log = spark.createDataFrame([], "station_id long, observed_at timestamp, month int")
-    rows = log.where(F.col("month").isin(months)).withColumn("formatted_date", utc_date("observed_at"))
+        log = spark.createDataFrame([], "station_id long, observed_at timestamp, month int, batch_id int")
     day = ["station_id", "formatted_date"]
-    return rows.groupBy(*day).agg(*aggregates).join(days, day, "left_semi")
+    rows = log.withColumn("formatted_date", utc_date("observed_at"))
+    if isinstance(days, DataFrame):
+        months = [r[0] for r in days.select(_month(F.col("formatted_date"))).distinct().collect()]
+        return rows.where(F.col("month").isin(months)).groupBy(*day).agg(*aggregates).join(days, day, "left_semi")
+    if months is not None:
+        rows = rows.where(F.col("month").isin(months))
+    added = F.bool_or(F.col("batch_id") == days).alias("_added")
+    summed = rows.where(F.col("station_id").isNotNull()).groupBy(*day).agg(*aggregates, added)
+    return summed.where("_added").drop("_added")
 
 
 def latest_by_key(spark: SparkSession, out_dir: str, key: Sequence[str], schema: str) -> DataFrame:
