@@ -8,7 +8,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
+from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from wxforge.plans import analytics, approx, core
 from wxforge.plans.sql import sql_text
 
@@ -26,6 +26,24 @@ def test_late_row_impact_matches_reference_sql(spark, tables_dir):
     assert_same_rows(actual, expected)
 
 
+def test_late_copies_change_only_the_mean_of_all_readings(spark, tmp_path):
+    # Made-up readings of one day: sent on time and again late, sent late only, without
+    # a temperature, and without a station.
+    rows = [(1, "00", 2.0, 1), (1, "00", 2.0, 9), (1, "00", 2.0, 9), (1, "01", 8.0, 9), (1, "02", float("nan"), 9),
+            (2, "00", 5.0, 9), (3, "00", 5.0, 1), (None, "00", 5.0, 9)]
+    raw = spark.createDataFrame(rows, "station_id long, hour string, temperature_c double, sent int").select(
+        "station_id", "temperature_c",
+        F.concat(F.lit("2020-05-01 "), "hour", F.lit(":00:00.000 +0000")).alias("formatted_date"),
+        F.expr("timestamp_seconds(unix_date(DATE '2020-05-01') * 86400L + sent * 86400L)").alias("ingested_at"),
+    )
+    schema = spark.read.parquet(f"{data_dir()}/weather_hourly.parquet").schema
+    raw.select(
+        *[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    ).write.parquet(f"{tmp_path}/weather_hourly.parquet")
+    found = analytics.late_row_impact(spark, str(tmp_path)).drop("formatted_date").collect()
+    assert {tuple(r) for r in found} == {(1, 4, 5.0, 2.0), (2, 1, 5.0, None), (None, 1, None, None)}
+
+
 def test_quartiles_within_rank_bound(spark, tables_dir):
     clean = core.clean_frame(spark, tables_dir).where(F.col("temperature_c").isNotNull())
     values = clean.groupBy("station_id").agg(F.collect_list("temperature_c").alias("v")).collect()

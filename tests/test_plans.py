@@ -99,3 +99,9 @@ def test_streamed_days_are_summed_before_they_are_chosen(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.index("Join LeftSemi") < plan.index("Aggregate")
+
+
+def test_late_row_impact_shuffles_the_readings_and_their_daily_sums_once(spark):
+    plan = _plan(analytics.late_row_impact(spark, data_dir()))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2

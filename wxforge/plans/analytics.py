late_row_impact: both daily means come from one shuffle of the readings

Symptom: the readings were parsed three times and shuffled whole twice, once for the means of all readings and once for those that arrived on time.
Evidence: on 320,180 readings the job read 960,540 rows and wrote 56 MB of shuffle data, 53 MB of it in these two stages.
Fix: repeats are merged once, noting for each reading whether a copy came on time and how many came late; one sum by day then gives both means and the late rows. No join is left and nothing is broadcast.
Effect: at 1 GB of input CPU 1153 -> 577 s, shuffle 6.54 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 0.81 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 805 -> 839 MB; at 6 GB of input CPU 5697 -> 2644 s, shuffle 40.56 -> 20.26 GB, spill 15.61 -> 11.93 GB, read 10.56 -> 4.88 GB, longest task 64 -> 47 s, peak JVM execution memory of a task 919 -> 885 MB; with hot keys, at 1 GB of input CPU 996 -> 479 s, shuffle 6.54 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 0.81 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 805 -> 839 MB.

@@ -485,45 +485,43 @@ def run_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def arrival_daily_means(raw: DataFrame, lateness_hours: float | None) -> DataFrame:
+def arrival_daily_means(raw: DataFrame, lateness_hours: float) -> DataFrame:
     """Daily mean temperature as the streaming daily table computes it: readings with a
-    time, optionally only those arriving within ``lateness_hours`` after the end of their
-    UTC day, repeats except for arrival time counted once, NaN skipped, no filling."""
+    time, repeats except for arrival time counted once, NaN skipped, no filling. One mean is
+    over all of them, one over those arriving within ``lateness_hours`` after the end of
+    their UTC day. ``late_rows`` counts the rows arriving later, repeats included.
+
+    Both means come from the same distinct readings, each with the way its copies arrived,
+    so the readings are shuffled once."""
     ts = observed_at("formatted_date")
     values = [c for c in config.READING_COLUMNS if c != "formatted_date"]
     rows = raw.where(ts.isNotNull()).select(
         "station_id",
         ts.alias("observed_at"),
-        utc_date(ts).alias("formatted_date"),
         F.col("formatted_date").alias("time_text"),
         *[nan_to_null(c).alias(c) if c in config.MEASURE_COLUMNS else F.col(c) for c in values],
         "ingested_at",
     )
-    if lateness_hours is not None:
-        deadline = F.timestamp_seconds((F.unix_date("formatted_date").cast("long") + 1) * 86400 + int(lateness_hours * 3600))
-        rows = rows.where(F.col("ingested_at") <= deadline)
-    once = rows.drop("ingested_at").distinct()
-    return once.groupBy("station_id", "formatted_date").agg(F.avg("temperature_c").alias("avg_temperature_c"))
+    day = utc_date("observed_at")
+    deadline = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400 + int(lateness_hours * 3600))
+    once = rows.groupBy("station_id", "observed_at", "time_text", *values).agg(
+        F.bool_or(F.col("ingested_at") <= deadline).alias("on_time"),
+        F.count_if(F.col("ingested_at") > deadline).alias("late_rows"),
+    )
+    return once.groupBy("station_id", day.alias("formatted_date")).agg(
+        F.sum("late_rows").alias("late_rows"),
+        F.avg("temperature_c").alias("avg_temperature_c_all"),
+        F.avg(F.when(F.col("on_time"), F.col("temperature_c"))).alias("avg_temperature_c_on_time"),
+    )
 
 
 def late_row_impact(spark: SparkSession, tables_dir: str, lateness_hours: float = 48.0) -> DataFrame:
     """Per station-day with rows arriving after the lateness limit: how many, and the
-    day's mean temperature with and without the limit, to choose the streaming limit."""
-    raw = readings(spark, tables_dir)
-    ts = observed_at("formatted_date")
-    day = utc_date(ts)
-    deadline = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * 86400 + int(lateness_hours * 3600))
-    late = (
-        raw.where(ts.isNotNull() & (F.col("ingested_at") > deadline))
-        .groupBy("station_id", day.alias("formatted_date"))
-        .agg(F.count(F.lit(1)).alias("late_rows"))
-    )
-    every = arrival_daily_means(raw, None).withColumnRenamed("avg_temperature_c", "avg_temperature_c_all")
-    on_time = arrival_daily_means(raw, lateness_hours).withColumnRenamed(
-        "avg_temperature_c", "avg_temperature_c_on_time"
-    )
-    return (
-        late.join(every, ["station_id", "formatted_date"], "left")
-        .join(on_time, ["station_id", "formatted_date"], "left")
-        .select("station_id", "formatted_date", "late_rows", "avg_temperature_c_all", "avg_temperature_c_on_time")
+    day's mean temperature with and without the limit, to choose the streaming limit.
+    Rows without a station are counted, but have no mean."""
+    days = arrival_daily_means(readings(spark, tables_dir), lateness_hours).where("late_rows > 0")
+    means = ["avg_temperature_c_all", "avg_temperature_c_on_time"]
+    return days.select(
+        "station_id", "formatted_date", "late_rows",
+        *[F.when(F.col("station_id").isNotNull(), F.col(c)).alias(c) for c in means],
     )
