@@ -45,6 +45,12 @@ def test_exact_medians_equal_numpy(spark, rows):
                 assert math.isclose(got[k][i], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_medians_skip_rows_without_key_and_columns_without_values(spark):
+    rows = [(1, 2.0, None), (1, 4.0, float("nan")), (None, 1.0, 1.0), (2, None, None)]
+    df = spark.createDataFrame(rows, "k long, a double, b double")
+    assert [tuple(r) for r in quantiles.exact_medians(df, ["k"], ["a", "b"]).collect()] == [(1, 3.0, None)]
+
+
 def test_middle_values_report_a_missed_bracket(spark):
     df = spark.createDataFrame([(1, float(v)) for v in range(10)], "k long, v double").withColumn(
         "column_name", F.lit("v")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from wxforge.operators import cleaning, rollups
+from wxforge.operators import cleaning, quantiles, rollups
 from wxforge.plans import analytics, core, loading, publishing
 from wxforge.streaming import runner
 
@@ -101,6 +101,14 @@ def test_streamed_days_are_summed_before_they_are_chosen(spark, tmp_path):
     assert plan.index("Join LeftSemi") < plan.index("Aggregate")
 
 
+def test_median_brackets_take_each_reading_once(spark, monkeypatch):
+    brackets = []
+    join_small = quantiles.join_small
+    monkeypatch.setattr(quantiles, "join_small", lambda *a: brackets.append(_plan(a[1])) or join_small(*a))
+    core.column_medians(spark, data_dir())
+    assert brackets[0].rindex("ObjectHashAggregate") > brackets[0].rindex("Expand")
+
+
 def test_late_row_impact_shuffles_the_readings_and_their_daily_sums_once(spark):
     plan = _plan(analytics.late_row_impact(spark, data_dir()))
     assert plan.count("FileScan parquet") == 1

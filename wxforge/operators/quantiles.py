monthly_weather: finding the medians no longer spills

Symptom: with many stations in a task, Spark sorts the input of percentile_approx, and that sort ran out of memory and spilled.
Evidence: event logs over 12.8 million readings in files of about a million rows (0.35 GB, local[6]) show spill in this stage only: 135 MB from memory, 2 MB on disk. Up to 3.2 million readings in smaller files nothing spilled.
Fix: each reading goes into that step once, with its three values, instead of as three longer rows with a column name. The medians stay exact. All jobs that fill gaps with medians share this step.
Effect: at 1 GB of input CPU 960 -> 795 s, shuffle 4.03 -> 4.03 GB, spill 0.49 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4078 -> 3518 s, shuffle 25.55 -> 25.54 GB, spill 2.69 -> 0.00 GB, read 5.98 -> 5.98 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 937 -> 806 s, shuffle 4.03 -> 4.03 GB, spill 0.49 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -4,8 +4,8 @@ Spark's ``median`` keeps every distinct value of a group in one aggregation buff
 busy station with many distinct readings would land in a single task's memory. Here the
 work is split in two passes:
 
-1. One aggregate per group: the count ``n`` and a narrow value bracket around the middle
-   from ``percentile_approx``. Its rank error is at most ``n / accuracy``, so a bracket of
+1. One aggregate per key: for each value column a narrow bracket around the middle from
+   ``percentile_approx``. Its rank error is at most ``n / accuracy``, so a bracket of
    ``0.5 -/+ 3 / accuracy`` contains both middle ranks.
 2. One aggregate by (group, value) over the rows inside the bracket, with one extra row
    per group for everything below and above it. A window then walks only those bounded
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxforge.functions import nan_to_null
 from wxforge.session import join_small, store
 
 DEFAULT_ACCURACY = 10_000
@@ -72,16 +73,17 @@ def exact_medians_long(
     """
     keys = list(keys)
     group = keys + ["column_name"]
-    long = (
-        df.select(*keys, *[F.col(c).cast("double").alias(c) for c in value_cols])
-        .unpivot(keys, list(value_cols), "column_name", "v")
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
+    values = df.select(*keys, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
+    long = values.unpivot(keys, list(value_cols), "column_name", "v").where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
     probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    # With many groups in a task Spark sorts the rows for ``percentile_approx``, so it gets
+    # each row once with all its values, not a longer row for every value.
     brackets = (
-        long.groupBy(*group)
-        .agg(F.percentile_approx("v", probs, accuracy).alias("b"))
+        values.groupBy(*keys)
+        .agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in value_cols])
+        .unpivot(keys, list(value_cols), "column_name", "b")
+        .where(F.col("b").isNotNull())
         .select(*group, F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
     )
     found = store(_middle_values(long, group, brackets), "medians")
